@@ -97,6 +97,11 @@ def silver_refine_batch(spark: SparkSession, root: str) -> DataFrame:
     return quality.silver(landed_bronze(spark, root))
 
 
+SILVER_REFINE_SQL = f"""
+SELECT * FROM ({bronze_view()}) b WHERE product_id IS NOT NULL
+"""
+
+
 def bronze_offset_check(spark: SparkSession, root: str) -> DataFrame:
     """Per topic partition: is each log offset held once? Repeats and gaps."""
     configure(spark)
