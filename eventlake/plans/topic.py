@@ -18,9 +18,15 @@ REGISTRY = "schema_versions"
 
 
 def decode_with_registry(records: DataFrame, registry_table: DataFrame) -> DataFrame:
-    """Every record with its header's schema id, strict decode verdict and the fields of its schema."""
+    """Each record's position, value, header schema id, strict decode verdict and its schema's fields.
+
+    Only the columns the jobs need go through the decoder, which the
+    optimizer cannot prune through.
+    """
     layouts = registry.load_layouts(registry_table)
-    with_id = records.withColumn("schema_id", header_schema_id(F.col("value")))
+    with_id = records.select("topic", "partition", "offset", "value").withColumn(
+        "schema_id", header_schema_id(F.col("value"))
+    )
     decoded = decode_registered(with_id, "value", "schema_id", layouts)
     framed = F.coalesce(header_magic(F.col("value")) == 0, F.lit(False))
     return decoded.withColumn("decoded", F.col("decoded") & framed)

@@ -14,6 +14,7 @@ and stops (backfills, scheduled runs, tests).
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,14 +80,43 @@ def start_silver(
     return append_to_table(quality.silver(bronze), spec, interval, available_now)
 
 
-def prefer_previous_watermark_for_late_rows(spark: SparkSession) -> None:
-    """Judge late rows against the watermark left by the previous micro-batch.
+# Gold state holds only the open windows (about two or three per key), however large the
+# input, so a few state partitions suffice; the partial counts before the shuffle are tiny.
+GOLD_STATE_PARTITIONS = 8
 
-    With one stateful operator per query, Spark can filter late rows with
-    the watermark the batch starts with, as eviction does; this keeps each
-    delivery's late rows independent of how batches were planned.
+
+@contextmanager
+def query_settings(spark: SparkSession, settings: dict[str, str]):
+    """Apply settings to the queries started inside the block only.
+
+    A streaming query copies the session's settings when it starts, so they
+    can be restored right after ``start()``.
+    """
+    saved = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
+def gold_settings(state_partitions: int) -> dict[str, str]:
+    """Settings of a gold query.
+
+    Late rows are judged against the watermark the micro-batch starts with,
+    which is the one the previous batch left, as eviction does. This needs
+    the query to have a single stateful operator, which gold has. The
+    number of state partitions is fixed by the checkpoint at the first start.
     """
-    spark.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
+    return {
+        "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+        "spark.sql.shuffle.partitions": str(state_partitions),
+    }
 
 
 def gold_counts(silver: DataFrame, keys: tuple[str, ...] = (), size: str = metrics.WINDOW, delay: str = metrics.DELAY) -> DataFrame:
@@ -103,10 +133,11 @@ def start_gold(
     interval: str | None = MINUTE_GOLD_TRIGGER,
     size: str = metrics.WINDOW,
     delay: str = metrics.DELAY,
+    state_partitions: int = GOLD_STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Silver -> gold counts per window (and keys), append mode: final rows only."""
-    prefer_previous_watermark_for_late_rows(spark)
-    return append_to_table(gold_counts(silver, keys, size, delay), spec, interval, available_now)
+    with query_settings(spark, gold_settings(state_partitions)):
+        return append_to_table(gold_counts(silver, keys, size, delay), spec, interval, available_now)
 
 
 def start_clean_silver(
