@@ -92,6 +92,24 @@ def bronze_quality_profile(spark: SparkSession, root: str) -> DataFrame:
     return quality.quality_profile(landed_bronze(spark, root))
 
 
+_RULE_FLAGS = f"""
+  (event_id IS NULL OR user_id IS NULL OR product_id IS NULL OR category IS NULL OR event_timestamp IS NULL) AS null_field,
+  (event_time IS NULL) AS bad_time,
+  coalesce({_BLANK.format(c='event_id')}, false) AS blank_id,
+  coalesce({_BLANK.format(c='category')}, false) AS blank_category,
+  (coalesce(user_id < 0, false) OR coalesce(product_id < 0, false)) AS negative_id"""
+
+BRONZE_QUALITY_PROFILE_SQL = f"""
+WITH f AS (SELECT topic, "partition", "offset", {_RULE_FLAGS} FROM ({bronze_view()}) b),
+     n AS (SELECT count(*) AS total FROM landed_views),
+     r AS (UNPIVOT f ON null_field, bad_time, blank_id, blank_category, negative_id INTO NAME rule VALUE broken)
+SELECT rule, count(*) FILTER (WHERE broken) AS "rows",
+       count(DISTINCT (topic, "partition", "offset")) FILTER (WHERE broken) AS positions,
+       count(*) FILTER (WHERE broken) / (SELECT total FROM n) AS share
+FROM r GROUP BY rule
+"""
+
+
 def silver_refine_batch(spark: SparkSession, root: str) -> DataFrame:
     """Default silver over landed bronze, as one batch."""
     return quality.silver(landed_bronze(spark, root))

@@ -8,6 +8,7 @@ CASES = {
     "event_contract_check": (bronze.event_contract_check, bronze.EVENT_CONTRACT_CHECK_SQL),
     "silver_clean_events": (bronze.silver_clean_events, bronze.SILVER_CLEAN_EVENTS_SQL),
     "silver_rejects": (bronze.silver_rejects, bronze.SILVER_REJECTS_SQL),
+    "bronze_quality_profile": (bronze.bronze_quality_profile, bronze.BRONZE_QUALITY_PROFILE_SQL),
     "silver_refine_batch": (bronze.silver_refine_batch, bronze.SILVER_REFINE_SQL),
     "bronze_offset_check": (bronze.bronze_offset_check, bronze.BRONZE_OFFSET_CHECK_SQL),
     "duplicate_event_report": (bronze.duplicate_event_report, bronze.DUPLICATE_EVENT_REPORT_SQL),
