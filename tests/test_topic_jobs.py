@@ -67,3 +67,31 @@ def test_lag_percentiles_within_rank_tolerance(spark, root):
             target = math.ceil(q / 100 * n)
             ranks = [i + 1 for i, v in enumerate(values) if abs(v - row[col]) < 1e-6]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1e-9, (row["hour_start"], col)
+
+
+def test_published_records_decode_to_the_landed_events(spark, root):
+    from collections import Counter
+
+    landed = spark.read.parquet(os.path.join(root, "landed_views.parquet")).collect()
+    fields = [n for n, _ in EVENT_FIELDS]
+    want = Counter(tuple(r[f] for f in fields) for r in landed if all(r[f] is not None for f in fields))
+    published = topic.topic_publish(spark, root).collect()
+    got = Counter()
+    partition_of = {}
+    offsets = {}
+    for r in published:
+        value = bytes(r["value"])
+        assert value[:5] == bytes([0, 0, 0, 0, 1])
+        values, end = ref.decode(value, EVENT_FIELDS)
+        assert end == len(value)
+        event = tuple(v.decode("utf-8") if isinstance(v, bytes) else v for v in values)
+        got[event] += 1
+        assert bytes(r["key"]).decode() == str(event[1])
+        assert partition_of.setdefault(bytes(r["key"]), r["partition"]) == r["partition"]
+        assert 0 <= r["partition"] < 12 and r["topic"] == "product-views"
+        offsets.setdefault(r["partition"], []).append(r["offset"])
+    assert got == want
+    for offs in offsets.values():
+        assert sorted(offs) == list(range(len(offs)))
+    report = topic.publish_report(spark, root).first()
+    assert report["encoded"] == len(published) and report["encoded"] + report["not_encodable"] == len(landed)
