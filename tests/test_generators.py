@@ -1,5 +1,6 @@
 import math
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -52,3 +53,25 @@ def test_published_offsets_are_gap_free_per_partition(spark):
     for r in numbered:
         assert part_of.setdefault(bytes(r["key"]), r["partition"]) == r["partition"]
     assert records.count() == 5000
+
+
+def test_synthetic_stream_yields_the_batch_rows(spark, tmp_path):
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    stream = synthetic.synthetic_event_stream(spark, 500, 7, WEIGHTS)
+    query = (
+        stream.writeStream.format("parquet")
+        .option("checkpointLocation", str(tmp_path / "ck"))
+        .trigger(processingTime="100 milliseconds")
+        .start(str(tmp_path / "out"))
+    )
+    deadline = time.time() + 60
+    try:
+        while len([p for p in query.recentProgress if p["numInputRows"] > 0]) < 3 and time.time() < deadline:
+            query.awaitTermination(0.5)
+    finally:
+        query.stop()
+    got = spark.read.parquet(str(tmp_path / "out")).collect()
+    n = len(got)
+    assert n > 0 and n % 500 == 0
+    batch = synthetic.synthetic_events(spark, n, 7, WEIGHTS).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, batch))
