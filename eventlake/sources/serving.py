@@ -11,8 +11,8 @@ only the new part; an incremental load adds its part to the previous list.
 
 ``JdbcStore`` targets a database (PostgreSQL in production): Spark writes
 the rows into a staging table, then one JDBC transaction moves them into
-the target. Nothing in this repository can exercise it offline: no JDBC
-driver ships with Spark here and no database may be started.
+the target. The test suite does not exercise it: it runs without a JDBC
+driver or a database server.
 """
 
 from __future__ import annotations
