@@ -87,6 +87,17 @@ GROUP BY topic, "partition", "offset"
 """
 
 
+def silver_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed row the strict silver rule rejects, all ten bronze columns, with its first broken rule."""
+    bronze = landed_bronze(spark, root)
+    return quality.with_reject_reason(bronze).where(F.col("reason").isNotNull())
+
+
+SILVER_QUARANTINE_SQL = f"""
+SELECT * FROM (SELECT *, {_REASON} AS reason FROM ({bronze_view()}) b) r WHERE reason IS NOT NULL
+"""
+
+
 def bronze_quality_profile(spark: SparkSession, root: str) -> DataFrame:
     """Rows and positions breaking each strict rule, each rule counted on its own."""
     return quality.quality_profile(landed_bronze(spark, root))

@@ -136,6 +136,15 @@ def publish_report(spark: SparkSession, root: str) -> DataFrame:
     return landed.agg(F.count_if(ok).alias("encoded"), F.count_if(~ok).alias("not_encodable"))
 
 
+PUBLISH_REPORT_SQL = """
+SELECT count(*) FILTER (WHERE event_id IS NOT NULL AND user_id IS NOT NULL AND product_id IS NOT NULL
+                        AND category IS NOT NULL AND event_timestamp IS NOT NULL) AS encoded,
+       count(*) FILTER (WHERE event_id IS NULL OR user_id IS NULL OR product_id IS NULL
+                        OR category IS NULL OR event_timestamp IS NULL) AS not_encodable
+FROM landed_views
+"""
+
+
 def avro_roundtrip_check(spark: SparkSession, root: str) -> DataFrame:
     """Field values of landed events that change when encoded as published and decoded back."""
     configure(spark)

@@ -22,6 +22,8 @@ CASES = {
     "late_data_accounting": (bronze.late_data_accounting, bronze.LATE_DATA_ACCOUNTING_SQL),
     "gold_minute_backfill": (bronze.gold_minute_backfill, bronze.GOLD_MINUTE_STREAM_SQL),
     "gold_category_backfill": (bronze.gold_category_backfill, bronze.GOLD_CATEGORY_STREAM_SQL),
+    "silver_quarantine": (bronze.silver_quarantine, bronze.SILVER_QUARANTINE_SQL),
+    "publish_report": (topic.publish_report, topic.PUBLISH_REPORT_SQL),
     "wire_header_audit": (topic.wire_header_audit, topic.WIRE_HEADER_AUDIT_SQL),
     "top_record_keys": (topic.top_record_keys, topic.TOP_RECORD_KEYS_SQL),
     "earliest_category_windows": (gold.earliest_category_windows, gold.EARLIEST_CATEGORY_WINDOWS_SQL),
