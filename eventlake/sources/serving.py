@@ -111,6 +111,16 @@ class FolderStore:
     def staged_rows(self, table: str, part: str) -> int:
         return self.spark.read.parquet(f"{self._table_dir(table)}/{part}").count()
 
+    def compact(self, table: str, files: int = 1) -> int:
+        """Rewrite the current parts as one part (or ``files`` files), in one commit; returns the version.
+
+        Incremental loads add a part each; compacting keeps reads from
+        listing ever more small parts. Rows are unchanged.
+        """
+        version, _ = self.current(table)
+        part = self.stage(table, self.read(table).coalesce(files))
+        return self.publish(table, part, replace=True, expected_version=version)
+
     def publish(self, table: str, part: str, replace: bool, expected_version: int) -> int:
         """Make a staged part visible in one step: the table becomes it (replace) or gains it (append)."""
         cur = self.current(table)

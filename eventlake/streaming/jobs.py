@@ -152,20 +152,16 @@ def start_clean_silver(
 
     Each micro-batch is judged once; kept rows go to the strict silver table
     and rejected rows, with their first broken rule, to the quarantine.
-    Both writes land in a folder named after the batch id and overwrite it,
-    so a batch replayed after a failure replaces its own output instead of
-    adding to it: exactly once per batch.
+    Each table gets one folder per batch id, written once: a batch replayed
+    after a failure finds its committed folder and skips it, so every batch
+    lands exactly once and nothing is deleted.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         judged = quality.with_reject_reason(batch).persist()
         try:
-            judged.where(F.col("reason").isNull()).select(*CLEAN_COLUMNS).write.mode("overwrite").parquet(
-                f"{clean_path}/batch={batch_id}"
-            )
-            judged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
-                f"{quarantine_path}/batch={batch_id}"
-            )
+            write_once(judged.where(F.col("reason").isNull()).select(*CLEAN_COLUMNS), f"{clean_path}/batch={batch_id}")
+            write_once(judged.where(F.col("reason").isNotNull()), f"{quarantine_path}/batch={batch_id}")
         finally:
             judged.unpersist()
 
@@ -173,6 +169,21 @@ def start_clean_silver(
     return with_trigger(writer, interval, available_now).start()
 
 
+def write_once(df: DataFrame, path: str) -> bool:
+    """Write ``df`` to ``path`` unless an earlier attempt already committed it there.
+
+    The file committer publishes a folder's files and its ``_SUCCESS``
+    marker only when the whole write succeeds, so a marker means the batch is
+    complete; a failed attempt leaves nothing readers see.
+    """
+    spark = df.sparkSession
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    if marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker):
+        return False
+    df.write.mode("append").parquet(path)
+    return True
+
+
 def await_run(query: StreamingQuery) -> StreamingQuery:
     """Wait for a bounded run to finish; re-raise the query's failure if it had one."""
     query.awaitTermination()

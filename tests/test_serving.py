@@ -74,3 +74,13 @@ def test_racing_loads_cannot_both_commit(spark, tmp_path):
     with pytest.raises(LoadConflict):
         store.publish("category_metrics", b, replace=True, expected_version=version)
     assert len(content(store)) == 4
+
+
+def test_compaction_keeps_rows(spark, tmp_path):
+    store = store_with(spark, tmp_path, GOLD[:2])
+    incremental_load(store, "category_metrics", gold_rows(spark), CATEGORY_KEYS)
+    before = content(store)
+    assert len(store.current("category_metrics")[1]["parts"]) == 2
+    store.compact("category_metrics")
+    assert len(store.current("category_metrics")[1]["parts"]) == 1
+    assert content(store) == before

@@ -61,3 +61,11 @@ def test_silver_stream_keeps_repeats_and_drops_missing_products(spark, tmp_path)
     jobs.await_run(jobs.start_silver(jobs.bronze_stream(spark, f"{base}/bronze"), spec, available_now=True))
     jobs.await_run(jobs.start_silver(jobs.bronze_stream(spark, f"{base}/bronze"), spec, available_now=True))
     assert sorted(r["offset"] for r in spark.read.parquet(spec.path).collect()) == [0, 0, 1]
+
+
+def test_write_once_skips_a_committed_batch(spark, tmp_path):
+    path = str(tmp_path / "batch=0")
+    df = spark.createDataFrame([(1,), (2,)], "x int")
+    assert jobs.write_once(df, path) is True
+    assert jobs.write_once(df, path) is False
+    assert spark.read.parquet(path).count() == 2
