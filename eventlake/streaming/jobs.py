@@ -82,7 +82,7 @@ def start_silver(
 
 # Gold state holds only the open windows (about two or three per key), however large the
 # input, so a few state partitions suffice; the partial counts before the shuffle are tiny.
-GOLD_STATE_PARTITIONS = 8
+GOLD_STATE_PARTITIONS = 4
 
 
 @contextmanager
