@@ -11,7 +11,7 @@ from eventlake.schemas import EVENT_COLUMNS, EVENT_FIELDS
 from eventlake.session import configure
 from eventlake.sources import registry
 from eventlake.sources.tables import read_table
-from eventlake.sources.topic import TOPIC, assign_offsets, encodable
+from eventlake.sources.topic import TOPIC, assign_offsets, encodable, to_records
 
 RECORDS = "topic_records"
 REGISTRY = "schema_versions"
@@ -111,20 +111,15 @@ def topic_publish(spark: SparkSession, root: str) -> DataFrame:
     """
     configure(spark)
     landed = read_table(spark, root, "landed_views")
-    order = ["__src_topic", "__src_partition", "__src_offset"]
+    # The landed position orders each bucket's offsets; rows sharing it are identical.
+    order = ("__src_topic", "__src_partition", "__src_offset")
     source = landed.select(
         *EVENT_COLUMNS,
         F.col("topic").alias("__src_topic"),
         F.col("partition").alias("__src_partition"),
         F.col("offset").alias("__src_offset"),
     )
-    keyed = source.where(encodable(source)).select(
-        F.col("user_id").cast("string").cast("binary").alias("key"),
-        encode_record(EVENT_FIELDS, 1).alias("value"),
-        F.lit(TOPIC).alias("topic"),
-        *order,
-    )
-    numbered = assign_offsets(keyed, order=order)
+    numbered = assign_offsets(to_records(source, schema_id=1, topic=TOPIC, keep=order), order=list(order))
     return numbered.select("key", "value", "topic", "partition", "offset")
 
 

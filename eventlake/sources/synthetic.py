@@ -79,8 +79,20 @@ def synthetic_events(spark: SparkSession, n: int, seed: int, weights: list[tuple
 
 
 def synthetic_event_stream(
-    spark: SparkSession, rows_per_batch: int, seed: int, weights: list[tuple[str, int]], start: str = START
+    spark: SparkSession,
+    rows_per_batch: int | None,
+    seed: int,
+    weights: list[tuple[str, int]],
+    start: str = START,
+    rows_per_second: int | None = None,
 ) -> DataFrame:
-    """The same generator as a stream: each micro-batch adds ``rows_per_batch`` consecutive row numbers."""
-    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", str(rows_per_batch)).load()
+    """The same generator as a stream, row numbers 0, 1, 2, ... in order.
+
+    Give ``rows_per_batch`` for a fixed number of rows per micro-batch
+    (repeatable batches), or ``rows_per_second`` for a wall-clock rate.
+    """
+    if rows_per_second is not None:
+        ticks = spark.readStream.format("rate").option("rowsPerSecond", str(rows_per_second)).load()
+    else:
+        ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", str(rows_per_batch)).load()
     return derive_events(ticks, "value", seed, weights, start)

@@ -75,3 +75,19 @@ def test_synthetic_stream_yields_the_batch_rows(spark, tmp_path):
     assert n > 0 and n % 500 == 0
     batch = synthetic.synthetic_events(spark, n, 7, WEIGHTS).collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, batch))
+
+
+def test_synthetic_stream_at_a_row_rate(spark, tmp_path):
+    stream = synthetic.synthetic_event_stream(spark, None, 7, WEIGHTS, rows_per_second=200)
+    query = stream.writeStream.format("memory").queryName("synthetic_rate").start()
+    deadline = time.time() + 60
+    try:
+        while time.time() < deadline and spark.table("synthetic_rate").count() < 200:
+            query.awaitTermination(0.5)
+    finally:
+        query.stop()
+    got = spark.table("synthetic_rate").collect()
+    n = len(got)
+    assert n >= 200
+    want = synthetic.synthetic_events(spark, n, 7, WEIGHTS).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want))
