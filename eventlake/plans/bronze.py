@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventlake.operators import ingest, metrics, quality, reports
 from eventlake.operators.metrics import flatten_window, hour_bucket
-from eventlake.plans.sql import bronze_view, iso_instant
+from eventlake.plans.sql import bronze_view, closed_windows, delivery_marks, iso_instant
 from eventlake.session import configure
 from eventlake.sources.tables import read_table
 
@@ -290,37 +290,17 @@ def late_data_accounting(spark: SparkSession, root: str) -> DataFrame:
     return metrics.late_data_accounting(silver, hourly_delivery())
 
 
-_DELIVERY_MARKS = f"""
-silver AS (SELECT *, time_bucket(INTERVAL 1 HOUR, kafka_timestamp) AS delivery
-           FROM ({bronze_view()}) b WHERE product_id IS NOT NULL),
-per AS (SELECT delivery, max(event_time) AS mx FROM silver GROUP BY delivery),
-marks AS (SELECT delivery, max(mx) OVER (ORDER BY delivery) - INTERVAL 1 MINUTE AS watermark FROM per),
-bars AS (SELECT delivery, watermark, lag(watermark) OVER (ORDER BY delivery) AS late_before FROM marks),
-judged AS (SELECT s.*, date_trunc('minute', s.event_time) AS ws,
-                  coalesce(date_trunc('minute', s.event_time) + INTERVAL 1 MINUTE <= b.late_before, false) AS late
-           FROM silver s JOIN bars b USING (delivery) WHERE s.event_time IS NOT NULL)"""
-
 LATE_DATA_ACCOUNTING_SQL = f"""
-WITH {_DELIVERY_MARKS}
+WITH {delivery_marks(bronze_view())}
 SELECT ws AS window_start, ws + INTERVAL 1 MINUTE AS window_end, count(*) AS "rows",
        count(*) FILTER (WHERE late) AS late_rows, count(*) FILTER (WHERE NOT late) AS counted,
        (ws + INTERVAL 1 MINUTE <= (SELECT max(watermark) FROM marks) AND count(*) FILTER (WHERE NOT late) > 0) AS emitted
 FROM judged GROUP BY ws
 """
 
-GOLD_MINUTE_STREAM_SQL = f"""
-WITH {_DELIVERY_MARKS}
-SELECT ws AS window_start, ws + INTERVAL 1 MINUTE AS window_end, count(*) AS "count"
-FROM judged WHERE NOT late GROUP BY ws
-HAVING ws + INTERVAL 1 MINUTE <= (SELECT max(watermark) FROM marks)
-"""
+GOLD_MINUTE_STREAM_SQL = closed_windows(bronze_view())
 
-GOLD_CATEGORY_STREAM_SQL = f"""
-WITH {_DELIVERY_MARKS}
-SELECT ws AS window_start, ws + INTERVAL 1 MINUTE AS window_end, category, count(*) AS "count"
-FROM judged WHERE NOT late GROUP BY ws, category
-HAVING ws + INTERVAL 1 MINUTE <= (SELECT max(watermark) FROM marks)
-"""
+GOLD_CATEGORY_STREAM_SQL = closed_windows(bronze_view(), ("category",))
 
 
 def gold_minute_backfill(spark: SparkSession, root: str) -> DataFrame:

@@ -23,3 +23,73 @@ def iso_instant(col: str) -> str:
 def bronze_view(table: str = "landed_views") -> str:
     """DuckDB: landed bronze rows plus their parsed event time."""
     return f"SELECT *, {iso_instant('event_timestamp')} AS event_time FROM {table}"
+
+
+def _byte(hexcol: str, pos: str) -> str:
+    return f"CAST(('0x' || substr({hexcol}, 2 * ({pos}) - 1, 2)) AS INTEGER)"
+
+
+def avro_fields(table: str, fields: list[tuple[str, str]], start: int = 6) -> str:
+    """DuckDB query: ``table`` plus the Avro fields read from ``value`` at byte ``start``, leniently.
+
+    Adds ``__ok`` (all fields read completely) and one column per field,
+    NULL unless ``__ok``; bytes after the last field are ignored.
+    """
+    steps = [f"s0 AS (SELECT *, hex(value) AS __h, octet_length(value) AS __len, "
+             f"CASE WHEN value IS NOT NULL THEN {start} END AS __p0 FROM {table})"]
+    for i, (name, typ) in enumerate(fields):
+        p = f"__p{i}"
+        bs = (f"list_transform(range(10), lambda k: CASE WHEN {p} + k <= __len THEN {_byte('__h', f'{p} + k')} END)")
+        steps.append(f"b{i} AS (SELECT *, {bs} AS __bs{i} FROM {'s' + str(i)})")
+        n = (f"CASE WHEN list_position(list_transform(__bs{i}, lambda b: b < 128), true) < 10 "
+             f"THEN list_position(list_transform(__bs{i}, lambda b: b < 128), true) "
+             f"WHEN __bs{i}[10] < 2 THEN 10 END")
+        steps.append(f"n{i} AS (SELECT *, {n} AS __n{i} FROM b{i})")
+        raw = f"list_sum(list_transform(range(__n{i}), lambda k: CAST(__bs{i}[k + 1] & 127 AS HUGEINT) << (7 * k)))"
+        zig = f"CAST(CASE WHEN {raw} % 2 = 0 THEN {raw} // 2 ELSE -({raw} // 2) - 1 END AS BIGINT)"
+        steps.append(f"x{i} AS (SELECT *, CASE WHEN __n{i} IS NOT NULL THEN {zig} END AS __x{i} FROM n{i})")
+        if typ == "long":
+            nxt = f"CASE WHEN __n{i} IS NOT NULL THEN {p} + __n{i} END"
+            steps.append(f"s{i + 1} AS (SELECT *, {nxt} AS __p{i + 1}, __x{i} AS __v{i} FROM x{i})")
+        else:
+            fits = f"__n{i} IS NOT NULL AND __x{i} >= 0 AND __x{i} <= __len - {p} - __n{i} + 1"
+            nxt = f"CASE WHEN {fits} THEN {p} + __n{i} + __x{i} END"
+            text = f"CASE WHEN {fits} THEN substr(__h, 2 * ({p} + __n{i}) - 1, 2 * __x{i}) END"
+            steps.append(f"s{i + 1} AS (SELECT *, {nxt} AS __p{i + 1}, {text} AS __v{i} FROM x{i})")
+    last = len(fields)
+    cols = []
+    for i, (name, typ) in enumerate(fields):
+        if typ == "long":
+            cols.append(f"CASE WHEN __p{last} IS NOT NULL THEN __v{i} END AS {name}")
+        else:
+            cols.append(f"CASE WHEN __p{last} IS NOT NULL THEN decode(unhex(__v{i})) END AS {name}")
+    return "WITH " + ",\n".join(steps) + f"\nSELECT *, __p{last} IS NOT NULL AS __ok, " + ", ".join(cols) + f" FROM s{last}"
+
+
+def delivery_marks(bronze_sql: str) -> str:
+    """DuckDB CTEs over bronze rows: silver, hourly deliveries, watermarks and each row's late verdict.
+
+    ``judged`` holds silver rows with an event time, their window start
+    ``ws`` and ``late`` (window end at or before the previous delivery's
+    watermark); ``marks`` holds the watermark after each delivery.
+    """
+    return f"""
+silver AS (SELECT *, time_bucket(INTERVAL 1 HOUR, kafka_timestamp) AS delivery
+           FROM ({bronze_sql}) b WHERE product_id IS NOT NULL),
+per AS (SELECT delivery, max(event_time) AS mx FROM silver GROUP BY delivery),
+marks AS (SELECT delivery, max(mx) OVER (ORDER BY delivery) - INTERVAL 1 MINUTE AS watermark FROM per),
+bars AS (SELECT delivery, watermark, lag(watermark) OVER (ORDER BY delivery) AS late_before FROM marks),
+judged AS (SELECT s.*, date_trunc('minute', s.event_time) AS ws,
+                  coalesce(date_trunc('minute', s.event_time) + INTERVAL 1 MINUTE <= b.late_before, false) AS late
+           FROM silver s JOIN bars b USING (delivery) WHERE s.event_time IS NOT NULL)"""
+
+
+def closed_windows(bronze_sql: str, keys: tuple[str, ...] = ()) -> str:
+    """DuckDB: what the watermarked append-mode gold stream emits over hourly deliveries."""
+    key_cols = "".join(f", {k}" for k in keys)
+    return f"""
+WITH {delivery_marks(bronze_sql)}
+SELECT ws AS window_start, ws + INTERVAL 1 MINUTE AS window_end{key_cols}, count(*) AS "count"
+FROM judged WHERE NOT late GROUP BY ws{key_cols}
+HAVING ws + INTERVAL 1 MINUTE <= (SELECT max(watermark) FROM marks)
+"""

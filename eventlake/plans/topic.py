@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.functions.avro import decode_fields, decode_registered, encode_record, header_magic, header_schema_id
-from eventlake.operators import reports
+from eventlake.operators import ingest, reports
+from eventlake.plans.sql import avro_fields, closed_windows, iso_instant
 from eventlake.schemas import EVENT_COLUMNS, EVENT_FIELDS
 from eventlake.session import configure
 from eventlake.sources import registry
@@ -123,6 +124,30 @@ def topic_publish(spark: SparkSession, root: str) -> DataFrame:
     return numbered.select("key", "value", "topic", "partition", "offset")
 
 
+def bronze_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """The ten-column bronze table built from the whole topic in one batch, as the ingest stream builds it."""
+    configure(spark)
+    return ingest.bronze_from_records(read_table(spark, root, RECORDS))
+
+
+BRONZE_BACKFILL_SQL = f"""
+SELECT topic, "partition", "offset", "timestamp" AS kafka_timestamp, event_id, user_id, product_id, category,
+       event_timestamp, {iso_instant('event_timestamp')} AS event_time
+FROM ({avro_fields('topic_records', EVENT_FIELDS)}) d
+"""
+
+
+MEDALLION_CATEGORY_SQL = closed_windows(BRONZE_BACKFILL_SQL, ("category",))
+
+MEDALLION_MINUTE_SQL = closed_windows(BRONZE_BACKFILL_SQL)
+
+# Serving rows after loading the emitted category gold into an empty table; a NULL category fails the load.
+TOPIC_TO_SERVING_SQL = f"""
+WITH m AS ({MEDALLION_CATEGORY_SQL})
+SELECT * FROM m WHERE NOT EXISTS (SELECT 1 FROM m WHERE category IS NULL)
+"""
+
+
 def publish_report(spark: SparkSession, root: str) -> DataFrame:
     """How many landed rows could be encoded for publishing and how many could not."""
     configure(spark)
