@@ -29,11 +29,13 @@ def _byte(hexcol: str, pos: str) -> str:
     return f"CAST(('0x' || substr({hexcol}, 2 * ({pos}) - 1, 2)) AS INTEGER)"
 
 
-def avro_fields(table: str, fields: list[tuple[str, str]], start: int = 6) -> str:
-    """DuckDB query: ``table`` plus the Avro fields read from ``value`` at byte ``start``, leniently.
+def avro_fields(table: str, fields: list[tuple[str, str]], start: int = 6, strict: bool = False) -> str:
+    """DuckDB query: ``table`` plus the Avro fields read from ``value`` at byte ``start``.
 
-    Adds ``__ok`` (all fields read completely) and one column per field,
-    NULL unless ``__ok``; bytes after the last field are ignored.
+    Adds ``__ok`` and one column per field, NULL unless ``__ok``. Leniently,
+    ``__ok`` means all fields were read completely and later bytes are
+    ignored; strictly, the fields must also end exactly at the last byte and
+    every text must be valid UTF-8.
     """
     steps = [f"s0 AS (SELECT *, hex(value) AS __h, octet_length(value) AS __len, "
              f"CASE WHEN value IS NOT NULL THEN {start} END AS __p0 FROM {table})"]
@@ -57,13 +59,21 @@ def avro_fields(table: str, fields: list[tuple[str, str]], start: int = 6) -> st
             text = f"CASE WHEN {fits} THEN substr(__h, 2 * ({p} + __n{i}) - 1, 2 * __x{i}) END"
             steps.append(f"s{i + 1} AS (SELECT *, {nxt} AS __p{i + 1}, {text} AS __v{i} FROM x{i})")
     last = len(fields)
+    ok = f"__p{last} IS NOT NULL"
+    if strict:
+        ok = f"({ok} AND __p{last} = __len + 1"
+        for i, (_, typ) in enumerate(fields):
+            if typ == "string":
+                ok += f" AND try(decode(unhex(__v{i}))) IS NOT NULL"
+        ok += ")"
+    steps.append(f"done AS (SELECT *, coalesce({ok}, false) AS __ok FROM s{last})")
     cols = []
     for i, (name, typ) in enumerate(fields):
         if typ == "long":
-            cols.append(f"CASE WHEN __p{last} IS NOT NULL THEN __v{i} END AS {name}")
+            cols.append(f"CASE WHEN __ok THEN __v{i} END AS {name}")
         else:
-            cols.append(f"CASE WHEN __p{last} IS NOT NULL THEN decode(unhex(__v{i})) END AS {name}")
-    return "WITH " + ",\n".join(steps) + f"\nSELECT *, __p{last} IS NOT NULL AS __ok, " + ", ".join(cols) + f" FROM s{last}"
+            cols.append(f"CASE WHEN __ok THEN try(decode(unhex(__v{i}))) END AS {name}")
+    return "WITH " + ",\n".join(steps) + "\nSELECT *, " + ", ".join(cols) + " FROM done"
 
 
 def delivery_marks(bronze_sql: str) -> str:

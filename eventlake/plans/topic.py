@@ -48,6 +48,50 @@ def topic_replay(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# The registered layouts of the product-view subject: version 1, and version 2 with a referrer.
+_V1 = EVENT_FIELDS
+_V2 = EVENT_FIELDS + [("referrer", "string")]
+
+_REPLAY_BASE = f"""
+base AS (SELECT topic, "partition", "offset", value,
+                CASE WHEN octet_length(value) >= 1 THEN CAST(('0x' || substr(hex(value), 1, 2)) AS INTEGER) END AS magic,
+                CASE WHEN octet_length(value) >= 5 THEN CAST(('0x' || substr(hex(value), 3, 8)) AS BIGINT) END AS sid
+         FROM topic_records),
+reg AS (SELECT CAST(schema_id AS BIGINT) AS sid FROM schema_versions WHERE subject = 'product-views-value'),
+d1 AS (SELECT topic, "partition", "offset", __ok AS ok, event_id, user_id, product_id, category, event_timestamp
+       FROM ({avro_fields('base', _V1, strict=True)}) a),
+d2 AS (SELECT topic, "partition", "offset", __ok AS ok, event_id, user_id, product_id, category, event_timestamp, referrer
+       FROM ({avro_fields('base', _V2, strict=True)}) a),
+j AS (SELECT b.*, b.sid IN (SELECT sid FROM reg) AS known,
+             CASE WHEN b.sid = 1 THEN d1.ok WHEN b.sid = 2 THEN d2.ok ELSE false END AS body_ok,
+             CASE WHEN b.sid = 1 THEN d1.event_id ELSE d2.event_id END AS event_id,
+             CASE WHEN b.sid = 1 THEN d1.user_id ELSE d2.user_id END AS user_id,
+             CASE WHEN b.sid = 1 THEN d1.product_id ELSE d2.product_id END AS product_id,
+             CASE WHEN b.sid = 1 THEN d1.category ELSE d2.category END AS category,
+             CASE WHEN b.sid = 1 THEN d1.event_timestamp ELSE d2.event_timestamp END AS event_timestamp,
+             CASE WHEN b.sid = 2 THEN d2.referrer END AS referrer
+      FROM base b JOIN d1 USING (topic, "partition", "offset") JOIN d2 USING (topic, "partition", "offset"))"""
+
+TOPIC_REPLAY_SQL = f"""
+WITH {_REPLAY_BASE}
+SELECT topic, "partition", "offset", CAST(sid AS INTEGER) AS schema_id, event_id, user_id, product_id, category,
+       event_timestamp, referrer
+FROM j WHERE magic = 0 AND known AND body_ok
+"""
+
+UNDECODABLE_RECORDS_SQL = f"""
+WITH {_REPLAY_BASE}
+SELECT topic, "partition", "offset", reason, CAST(octet_length(value) AS INTEGER) AS value_bytes FROM (
+  SELECT *, CASE WHEN value IS NULL THEN 'null_value'
+                 WHEN octet_length(value) < 5 THEN 'short_value'
+                 WHEN magic <> 0 THEN 'bad_magic'
+                 WHEN NOT coalesce(known, false) THEN 'unknown_schema'
+                 WHEN NOT body_ok THEN 'bad_body' END AS reason
+  FROM j) r
+WHERE reason IS NOT NULL
+"""
+
+
 def undecodable_records(spark: SparkSession, root: str) -> DataFrame:
     """Quarantine: records that do not decode with their registered schema, with the first failing check."""
     configure(spark)

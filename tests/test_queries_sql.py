@@ -25,6 +25,8 @@ CASES = {
     "silver_quarantine": (bronze.silver_quarantine, bronze.SILVER_QUARANTINE_SQL),
     "publish_report": (topic.publish_report, topic.PUBLISH_REPORT_SQL),
     "bronze_backfill": (topic.bronze_backfill, topic.BRONZE_BACKFILL_SQL),
+    "topic_replay": (topic.topic_replay, topic.TOPIC_REPLAY_SQL),
+    "undecodable_records": (topic.undecodable_records, topic.UNDECODABLE_RECORDS_SQL),
     "wire_header_audit": (topic.wire_header_audit, topic.WIRE_HEADER_AUDIT_SQL),
     "top_record_keys": (topic.top_record_keys, topic.TOP_RECORD_KEYS_SQL),
     "earliest_category_windows": (gold.earliest_category_windows, gold.EARLIEST_CATEGORY_WINDOWS_SQL),
