@@ -27,6 +27,7 @@ CASES = {
     "bronze_backfill": (topic.bronze_backfill, topic.BRONZE_BACKFILL_SQL),
     "topic_replay": (topic.topic_replay, topic.TOPIC_REPLAY_SQL),
     "undecodable_records": (topic.undecodable_records, topic.UNDECODABLE_RECORDS_SQL),
+    "avro_roundtrip_check": (topic.avro_roundtrip_check, topic.AVRO_ROUNDTRIP_CHECK_SQL),
     "wire_header_audit": (topic.wire_header_audit, topic.WIRE_HEADER_AUDIT_SQL),
     "top_record_keys": (topic.top_record_keys, topic.TOP_RECORD_KEYS_SQL),
     "earliest_category_windows": (gold.earliest_category_windows, gold.EARLIEST_CATEGORY_WINDOWS_SQL),
