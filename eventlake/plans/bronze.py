@@ -20,6 +20,11 @@ def landed_bronze(spark: SparkSession, root: str) -> DataFrame:
     return ingest.with_event_time(read_table(spark, root, LANDED))
 
 
+LANDED_BRONZE_SQL = f"""
+SELECT * FROM ({bronze_view()}) b
+"""
+
+
 def parse_event_time(spark: SparkSession, root: str) -> DataFrame:
     """Each landed position once, with its event-time text and the instant it parses to (or NULL)."""
     bronze = landed_bronze(spark, root)

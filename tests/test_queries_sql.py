@@ -1,6 +1,6 @@
 import pytest
 
-from eventlake.plans import bronze, gold, topic
+from eventlake.plans import bronze, gold, steps, topic
 from tests.sql_compare import duck, same
 
 CASES = {
@@ -28,6 +28,13 @@ CASES = {
     "topic_replay": (topic.topic_replay, topic.TOPIC_REPLAY_SQL),
     "undecodable_records": (topic.undecodable_records, topic.UNDECODABLE_RECORDS_SQL),
     "avro_roundtrip_check": (topic.avro_roundtrip_check, topic.AVRO_ROUNDTRIP_CHECK_SQL),
+    "landed_bronze": (bronze.landed_bronze, bronze.LANDED_BRONZE_SQL),
+    "envelope_projection": (steps.envelope_projection, steps.ENVELOPE_PROJECTION_SQL),
+    "strip_wire_header": (steps.strip_wire_header, steps.STRIP_WIRE_HEADER_SQL),
+    "flatten_event": (steps.flatten_event, steps.FLATTEN_EVENT_SQL),
+    "flatten_window": (steps.flatten_window, steps.FLATTEN_WINDOW_SQL),
+    "filter_after_high_water": (steps.filter_after_high_water, steps.FILTER_AFTER_HIGH_WATER_SQL),
+    "dashboard_time_series": (steps.dashboard_time_series, steps.DASHBOARD_TIME_SERIES_SQL),
     "wire_header_audit": (topic.wire_header_audit, topic.WIRE_HEADER_AUDIT_SQL),
     "top_record_keys": (topic.top_record_keys, topic.TOP_RECORD_KEYS_SQL),
     "earliest_category_windows": (gold.earliest_category_windows, gold.EARLIEST_CATEGORY_WINDOWS_SQL),

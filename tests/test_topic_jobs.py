@@ -95,3 +95,17 @@ def test_published_records_decode_to_the_landed_events(spark, root):
         assert sorted(offs) == list(range(len(offs)))
     report = topic.publish_report(spark, root).first()
     assert report["encoded"] == len(published) and report["encoded"] + report["not_encodable"] == len(landed)
+
+
+def test_encoded_records_and_decoded_structs_agree(spark, root):
+    from eventlake.plans import steps
+
+    landed = {(r["partition"], r["offset"]): tuple(r[f] for f, _ in EVENT_FIELDS) for r in spark.read.parquet(os.path.join(root, "landed_views.parquet")).collect()}
+    for r in steps.encode_avro_records(spark, root).collect():
+        values, _ = ref.decode(bytes(r["value"]), EVENT_FIELDS)
+        decoded = tuple(v.decode("utf-8") if isinstance(v, bytes) else v for v in values)
+        assert decoded == landed[(r["partition"], r["offset"])]
+        assert bytes(r["key"]).decode() == str(decoded[1])
+    structs = {(r["partition"], r["offset"]): tuple(r["event"]) for r in steps.decode_avro_events(spark, root).collect()}
+    flat = {(r["partition"], r["offset"]): tuple(r[4:]) for r in steps.flatten_event(spark, root).collect()}
+    assert structs == flat
