@@ -65,6 +65,35 @@ def hour_bucket(ts: Column) -> Column:
     return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
 
 
+def _per_delivery_windows(
+    silver: DataFrame, delivery: Column, time_col: str, size: str, keys: tuple[str, ...]
+) -> DataFrame:
+    """Rows and latest event time per (delivery, window, keys): the only pass over the input.
+
+    Whether a row is late depends only on its delivery and its window, so
+    everything after this works on aggregated rows, partially aggregated
+    before the shuffle; hot keys cost one partial row per task.
+    """
+    return (
+        silver.where(F.col(time_col).isNotNull())
+        .groupBy(delivery.alias("delivery"), F.window(time_col, size).alias("window"), *keys)
+        .agg(F.count(F.lit(1)).alias("rows"), F.max(time_col).alias("__max_time"))
+    )
+
+
+def _watermarks(per: DataFrame, delay_seconds: int) -> DataFrame:
+    """Watermark after each delivery and the previous one (``late_before``); one row per delivery."""
+    latest = per.groupBy("delivery").agg(F.max("__max_time").alias("__max_time"))
+    upto = Window.orderBy("delivery").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    shifted = F.col("__seen") - F.make_dt_interval(secs=F.lit(delay_seconds))
+    return (
+        latest.withColumn("__seen", F.max("__max_time").over(upto))
+        .withColumn("watermark", shifted)
+        .withColumn("late_before", F.lag("watermark").over(Window.orderBy("delivery")))
+        .select("delivery", "watermark", "late_before")
+    )
+
+
 def delivery_watermarks(
     silver: DataFrame, delivery: Column, time_col: str = "event_time", delay_seconds: int = 60
 ) -> DataFrame:
@@ -76,15 +105,20 @@ def delivery_watermarks(
     first), the bar a row must clear not to be dropped as late. The result
     has one row per delivery, so it is small however large the input.
     """
-    per = silver.groupBy(delivery.alias("delivery")).agg(F.max(time_col).alias("__max_time"))
-    upto = Window.orderBy("delivery").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    shifted = F.col("__seen") - F.make_dt_interval(secs=F.lit(delay_seconds))
-    return (
-        per.withColumn("__seen", F.max("__max_time").over(upto))
-        .withColumn("watermark", shifted)
-        .withColumn("late_before", F.lag("watermark").over(Window.orderBy("delivery")))
-        .select("delivery", "watermark", "late_before")
+    per = silver.where(F.col(time_col).isNotNull()).groupBy(delivery.alias("delivery")).agg(
+        F.max(time_col).alias("__max_time")
     )
+    return _watermarks(per, delay_seconds)
+
+
+def _judged(per: DataFrame, delay_seconds: int) -> tuple[DataFrame, Column]:
+    """Aggregated rows with their late verdict, and the final watermark as a scalar."""
+    marks = _watermarks(per, delay_seconds)
+    final_mark = marks.agg(F.max("watermark")).scalar()
+    judged = per.join(F.broadcast(marks.select("delivery", "late_before")), "delivery", "left").withColumn(
+        "late", F.coalesce(F.col("window.end") <= F.col("late_before"), F.lit(False))
+    )
+    return judged, final_mark
 
 
 def late_data_accounting(
@@ -101,15 +135,13 @@ def late_data_accounting(
     window's end, not the row's own time. A window is emitted once the final
     watermark reaches its end and it kept a row.
     """
-    marks = delivery_watermarks(silver, delivery, time_col, delay_seconds)
-    final_mark = marks.agg(F.max("watermark")).scalar()
-    timed = silver.where(F.col(time_col).isNotNull()).withColumn("delivery", delivery)
-    joined = timed.join(F.broadcast(marks.select("delivery", "late_before")), "delivery", "left")
-    win = F.window(time_col, size)
-    late = F.coalesce(win.end <= F.col("late_before"), F.lit(False))
+    judged, final_mark = _judged(_per_delivery_windows(silver, delivery, time_col, size, ()), delay_seconds)
     return (
-        joined.groupBy(win.alias("window"))
-        .agg(F.count(F.lit(1)).alias("rows"), F.count_if(late).alias("late_rows"))
+        judged.groupBy("window")
+        .agg(
+            F.sum("rows").cast("bigint").alias("rows"),
+            F.sum(F.when(F.col("late"), F.col("rows")).otherwise(0)).cast("bigint").alias("late_rows"),
+        )
         .withColumn("counted", F.col("rows") - F.col("late_rows"))
         .withColumn("emitted", (F.col("window.end") <= final_mark) & (F.col("counted") > 0))
         .transform(flatten_window)
@@ -129,14 +161,10 @@ def closed_window_counts(
     Same rules as ``late_data_accounting``, with optional grouping keys.
     Useful to backfill or to check a gold table written by the stream.
     """
-    marks = delivery_watermarks(silver, delivery, time_col, delay_seconds)
-    final_mark = marks.agg(F.max("watermark")).scalar()
-    timed = silver.where(F.col(time_col).isNotNull()).withColumn("delivery", delivery)
-    joined = timed.join(F.broadcast(marks.select("delivery", "late_before")), "delivery", "left")
-    win = F.window(time_col, size)
-    kept = joined.where(~F.coalesce(win.end <= F.col("late_before"), F.lit(False)))
+    judged, final_mark = _judged(_per_delivery_windows(silver, delivery, time_col, size, keys), delay_seconds)
     return (
-        kept.groupBy(win.alias("window"), *keys)
-        .agg(F.count(F.lit(1)).alias("count"))
+        judged.where(~F.col("late"))
+        .groupBy("window", *keys)
+        .agg(F.sum("rows").cast("bigint").alias("count"))
         .where(F.col("window.end") <= final_mark)
     )
