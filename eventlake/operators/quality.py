@@ -139,13 +139,12 @@ def offset_check(bronze: DataFrame) -> DataFrame:
 def duplicate_events(bronze: DataFrame) -> DataFrame:
     """Event ids landed at two or more distinct positions, with copies and first/last broker time.
 
-    Copies per position are few, so a partial aggregate would not shrink the
-    rows; one shuffle by event id serves both aggregation steps instead.
+    Both steps aggregate partially before their shuffle, so an event id
+    repeated at many positions, or a position landed many times, is
+    combined on the map side instead of filling one task.
     """
     per_position = (
         bronze.where(F.col("event_id").isNotNull())
-        .select("event_id", *POSITION, "kafka_timestamp")
-        .repartition("event_id")
         .groupBy("event_id", *POSITION)
         .agg(
             F.count(F.lit(1)).alias("copies"),

@@ -91,3 +91,25 @@ def test_synthetic_stream_at_a_row_rate(spark, tmp_path):
     assert n >= 200
     want = synthetic.synthetic_events(spark, n, 7, WEIGHTS).collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, want))
+
+
+def test_copies_of_one_row_spread_over_buckets_and_keep_gap_free_offsets(spark):
+    # One landed row repeated 3000 times, as a re-ingest gone wrong might leave it (made up for the test).
+    hot = spark.range(3000).select(F.lit(b"42").alias("key"), F.lit(7).alias("src"))
+    rest = spark.range(1000).select(F.col("id").cast("string").cast("binary").alias("key"), F.col("id").alias("src"))
+    records = hot.unionByName(rest)
+    numbered = assign_offsets(records, order=["src"], buckets=16)
+    rows = numbered.collect()
+    by_part = {}
+    for r in rows:
+        by_part.setdefault(r["partition"], []).append(r["offset"])
+    for offsets in by_part.values():
+        assert sorted(offsets) == list(range(len(offsets)))
+    hot_buckets = (
+        records.withColumn("__copy", F.monotonically_increasing_id())
+        .where(F.col("key") == F.lit(b"42"))
+        .select(F.pmod(F.xxhash64("src", "__copy"), F.lit(16)).alias("b"))
+        .distinct()
+        .count()
+    )
+    assert hot_buckets > 8
