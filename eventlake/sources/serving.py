@@ -111,14 +111,17 @@ class FolderStore:
     def staged_rows(self, table: str, part: str) -> int:
         return self.spark.read.parquet(f"{self._table_dir(table)}/{part}").count()
 
-    def compact(self, table: str, files: int = 1) -> int:
-        """Rewrite the current parts as one part (or ``files`` files), in one commit; returns the version.
+    def compact(self, table: str, files: int | None = None) -> int:
+        """Rewrite the current parts as one part, in one commit; returns the new version.
 
         Incremental loads add a part each; compacting keeps reads from
-        listing ever more small parts. Rows are unchanged.
+        listing ever more small parts. Rows are unchanged. The scan packs
+        small files into read splits, so the new part has about one file per
+        split unless ``files`` asks for fewer.
         """
         version, _ = self.current(table)
-        part = self.stage(table, self.read(table).coalesce(files))
+        rows = self.read(table)
+        part = self.stage(table, rows.coalesce(files) if files else rows)
         return self.publish(table, part, replace=True, expected_version=version)
 
     def publish(self, table: str, part: str, replace: bool, expected_version: int) -> int:

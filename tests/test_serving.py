@@ -81,6 +81,6 @@ def test_compaction_keeps_rows(spark, tmp_path):
     incremental_load(store, "category_metrics", gold_rows(spark), CATEGORY_KEYS)
     before = content(store)
     assert len(store.current("category_metrics")[1]["parts"]) == 2
-    store.compact("category_metrics")
+    store.compact("category_metrics", files=1)
     assert len(store.current("category_metrics")[1]["parts"]) == 1
     assert content(store) == before
