@@ -69,3 +69,30 @@ def test_write_once_skips_a_committed_batch(spark, tmp_path):
     assert jobs.write_once(df, path) is True
     assert jobs.write_once(df, path) is False
     assert spark.read.parquet(path).count() == 2
+
+
+def test_live_trigger_processes_then_stops(spark, tmp_path):
+    import time
+
+    base = str(tmp_path / "live")
+    spark.createDataFrame(bronze_rows([at(0, 1), at(0, 2), None], 0), BRONZE_SCHEMA).write.parquet(f"{base}/bronze")
+    spec = jobs.StreamSpec(f"{base}/silver", f"{base}/ck", name="live_silver")
+    query = jobs.start_silver(jobs.bronze_stream(spark, f"{base}/bronze"), spec, interval="1 second")
+    deadline = time.time() + 60
+    try:
+        while time.time() < deadline and not any(p["numInputRows"] for p in query.recentProgress):
+            query.awaitTermination(0.5)
+    finally:
+        query.stop()
+    assert query.name == "live_silver"
+    assert spark.read.parquet(spec.path).count() == 3
+
+
+def test_gold_settings_do_not_leak_into_the_session(spark, tmp_path):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    base = str(tmp_path / "settings")
+    spark.createDataFrame(bronze_rows([at(0, 1)], 0), BRONZE_SCHEMA).write.parquet(f"{base}/silver")
+    spec = jobs.StreamSpec(f"{base}/gold", f"{base}/ck")
+    jobs.await_run(jobs.start_gold(spark, jobs.bronze_stream(spark, f"{base}/silver"), spec, available_now=True))
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert spark.conf.get("spark.sql.streaming.statefulOperator.allowMultiple") == "true"
