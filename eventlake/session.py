@@ -28,21 +28,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     A local session without the setting gets a new temporary folder, which
-    is then recorded in the session. On a cluster the setting is required,
-    because a machine-local folder would not survive the loss of an executor.
+    is then set as the context's checkpoint folder. On a cluster the setting
+    is required, because a machine-local folder would not survive the loss
+    of an executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; streaming tables and checkpoints "
                 "need a folder every executor can reach"
             )
-        root = tempfile.mkdtemp(prefix="eventlake-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="eventlake-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
