@@ -45,11 +45,6 @@ def flatten_window(df: DataFrame, zoneless: bool = False) -> DataFrame:
     return df.select(start.alias("window_start"), end.alias("window_end"), *rest)
 
 
-def minute_of(ts: Column, size: str = WINDOW) -> Column:
-    """The window struct a timestamp falls into."""
-    return F.window(ts, size)
-
-
 def window_end_of(ts: Column, seconds: int = 60) -> Column:
     """End of the epoch-aligned window of ``seconds`` holding ``ts``; NULL for NULL.
 

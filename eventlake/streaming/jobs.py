@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from eventlake.operators import ingest, metrics, quality
-from eventlake.schemas import BRONZE_SCHEMA, CLEAN_COLUMNS, RECORD_SCHEMA
+from eventlake.schemas import BRONZE_SCHEMA, CLEAN_COLUMNS
 from eventlake.sources.tables import stream_table
 
 BRONZE_TRIGGER = "10 seconds"
@@ -195,8 +195,3 @@ def await_run(query: StreamingQuery) -> StreamingQuery:
 def bronze_stream(spark: SparkSession, path: str, **options) -> DataFrame:
     """Read the bronze table as a stream."""
     return stream_table(spark, path, BRONZE_SCHEMA, **options)
-
-
-def record_stream(spark: SparkSession, path: str, **options) -> DataFrame:
-    """Read a record folder (the topic's offline form) as a stream."""
-    return stream_table(spark, path, RECORD_SCHEMA, **options)

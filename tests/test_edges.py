@@ -48,3 +48,21 @@ def test_key_violations_group_null_parts(spark):
     gold = spark.createDataFrame([(w, "a", 1), (w, "a", 2), (w, None, 1), (w, None, 5), (w, "A", 1)], GOLD_CATEGORY_DDL)
     got = {(r["category"], r["copies"], r["reason"]) for r in serving.key_violations(serving.serving_rows(gold), serving.CATEGORY_KEYS).collect()}
     assert got == {("a", 2, "repeated_key"), (None, 2, "null_key")}
+
+
+def test_delivery_watermarks_follow_the_running_maximum(spark):
+    from pyspark.sql import functions as F
+
+    from eventlake.operators.metrics import delivery_watermarks
+
+    t = [T + dt.timedelta(minutes=m) for m in (0, 10, 5, 20)]
+    rows = [(1, t[0]), (1, None), (2, t[1]), (3, t[2]), (4, t[3])]
+    df = spark.createDataFrame(rows, "d int, event_time timestamp")
+    got = {r["delivery"]: (r["watermark"], r["late_before"]) for r in delivery_watermarks(df, F.col("d")).collect()}
+    minute = dt.timedelta(minutes=1)
+    assert got == {
+        1: (t[0] - minute, None),
+        2: (t[1] - minute, t[0] - minute),
+        3: (t[1] - minute, t[1] - minute),
+        4: (t[3] - minute, t[1] - minute),
+    }
