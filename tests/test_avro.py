@@ -57,6 +57,7 @@ def test_decoder_matches_reference_on_topic_records(spark, root):
 
 def test_truncated_and_short_values_give_null_fields(spark):
     full = bytes([0, 0, 0, 0, 1]) + ref.encode(EVENT_FIELDS, SAMPLE)
+    # Truncated, short and malformed values, made up for the test.
     cases = [(1, full[:-1]), (2, full[:3]), (3, None), (4, b""), (5, full + b"\x00\x01"), (6, bytes([0, 0, 0, 0, 1, 0xFF, 0xFF]))]
     df = spark.createDataFrame(cases, "id int, value binary")
     out = {r["id"]: r for r in decode_fields(df, "value", EVENT_FIELDS, ok_column="ok").collect()}
@@ -69,6 +70,7 @@ def test_registered_decoding_is_strict(spark):
     v2 = EVENT_FIELDS + [("referrer", "string")]
     body1 = ref.encode(EVENT_FIELDS, SAMPLE)
     body2 = ref.encode(v2, (*SAMPLE, "home-feed"))
+    # Deliberately corrupted body (invalid UTF-8 in the last text), made up for the test.
     bad_text = ref.encode(EVENT_FIELDS, ("e1", 1, 2, "x", "y"))[:-2] + b"\x02\xff"
     cases = [
         (1, bytes([0, 0, 0, 0, 1]) + body1),

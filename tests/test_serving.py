@@ -44,6 +44,7 @@ def test_incremental_load_from_the_mark(spark, tmp_path, before, inserted):
 
 
 def test_full_refresh_replaces_stale_rows(spark, tmp_path):
+    # Stale and discontinued serving rows, made up for the test.
     stale = [((M[0], M[1]), "books", 99), ((M[3], M[3] + dt.timedelta(minutes=1)), "discontinued_01", 7)]
     store = store_with(spark, tmp_path, stale)
     report = full_refresh(store, "category_metrics", gold_rows(spark), CATEGORY_KEYS)
