@@ -51,13 +51,15 @@ def window_end_of(ts: Column, seconds: int = 60) -> Column:
     Unlike ``window()`` in a projection, which drops rows whose time is
     NULL, this keeps every row.
     """
-    step = seconds * 1_000_000
-    return F.timestamp_micros((F.floor(F.unix_micros(ts) / step) + 1) * step)
+    micros = F.unix_micros(ts)
+    step = F.lit(seconds * 1_000_000)
+    return F.timestamp_micros(micros - F.pmod(micros, step) + step)
 
 
 def hour_bucket(ts: Column) -> Column:
     """Start of the epoch-aligned UTC hour holding ``ts``, independent of the session time zone."""
-    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
+    secs = F.unix_seconds(ts)
+    return F.timestamp_seconds(secs - F.pmod(secs, F.lit(3600)))
 
 
 def _per_delivery_windows(
