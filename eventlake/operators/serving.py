@@ -35,6 +35,11 @@ def high_water_mark(serving: DataFrame, column: str = "window_end") -> Column:
     return serving.agg(F.max(column)).scalar()
 
 
+def high_water_value(serving: DataFrame, column: str = "window_end") -> object:
+    """The newest loaded ``window_end`` as a Python value (one aggregate row); ``None`` for an empty table."""
+    return serving.agg(F.max(column)).first()[0]
+
+
 def rows_after(rows: DataFrame, mark: object, column: str = "window_end") -> DataFrame:
     """Rows strictly after the mark; all rows when there is no mark (``None``).
 

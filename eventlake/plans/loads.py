@@ -52,8 +52,7 @@ def incremental_load(store: FolderStore, table: str, rows: DataFrame, keys: tupl
     refresh repairs such gaps. Nothing is written when there are no new rows.
     """
     version, _ = store.current(table)
-    mark = serving.high_water_mark(store.read(table))
-    mark_value = store.spark.range(1).select(mark).first()[0]
+    mark_value = serving.high_water_value(store.read(table))
     new_rows = serving.rows_after(rows, mark_value)
     check_keys(new_rows, keys)
     if new_rows.isEmpty():

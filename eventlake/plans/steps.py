@@ -87,8 +87,7 @@ def filter_after_high_water(spark: SparkSession, root: str) -> DataFrame:
     configure(spark)
     rows = serving.serving_rows(read_table(spark, root, "gold_category_counts"))
     served = read_table(spark, root, "served_category_metrics")
-    mark = spark.range(1).select(serving.high_water_mark(served)).first()[0]
-    return serving.rows_after(rows, mark)
+    return serving.rows_after(rows, serving.high_water_value(served))
 
 
 FILTER_AFTER_HIGH_WATER_SQL = """
