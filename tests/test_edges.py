@@ -66,3 +66,20 @@ def test_delivery_watermarks_follow_the_running_maximum(spark):
         3: (t[1] - minute, t[1] - minute),
         4: (t[3] - minute, t[1] - minute),
     }
+
+
+def test_bucket_helpers_are_exact_at_boundaries_and_before_1970(spark):
+    from pyspark.sql import functions as F
+
+    from eventlake.operators.metrics import hour_bucket, window_end_of
+
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    cases = [
+        (dt.datetime(2026, 3, 14, 10, 0, 0), dt.datetime(2026, 3, 14, 10, 1), dt.datetime(2026, 3, 14, 10)),
+        (dt.datetime(2026, 3, 14, 10, 0, 59, 999999), dt.datetime(2026, 3, 14, 10, 1), dt.datetime(2026, 3, 14, 10)),
+        (dt.datetime(1969, 12, 31, 23, 59, 30), dt.datetime(1970, 1, 1), dt.datetime(1969, 12, 31, 23)),
+    ]
+    df = spark.createDataFrame([(c[0],) for c in cases] + [(None,)], "ts timestamp")
+    got = df.select(window_end_of(F.col("ts")).alias("e"), hour_bucket(F.col("ts")).alias("h")).collect()
+    assert [(r["e"], r["h"]) for r in got[:3]] == [(c[1], c[2]) for c in cases]
+    assert tuple(got[3]) == (None, None)
