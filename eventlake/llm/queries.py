@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlake.llm import decontamination, mixing, sharding
+from eventlake.llm import decontamination, mixing, quality, sharding, similarity
 from eventlake.sources.tables import read_table
 
 
@@ -21,3 +21,13 @@ def source_mixture(spark: SparkSession, root: str) -> DataFrame:
 def corpus_shards(spark: SparkSession, root: str) -> DataFrame:
     """Eight shards of near-equal bytes that keep equal texts together."""
     return sharding.shard_report(read_table(spark, root, "documents"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Classes of documents that share at least four fifths of their five-word shingles."""
+    return similarity.similarity_report(read_table(spark, root, "documents"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """How well a model of trusted text predicts each document, and whether that is good enough to keep it."""
+    return quality.quality_report(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
