@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlake.llm import decontamination, mixing, quality, sharding, similarity
+from eventlake.llm import archives, decontamination, licences, mixing, neighbours, neural, private, quality, sharding, similarity
 from eventlake.sources.tables import read_table
 
 
@@ -31,3 +31,29 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """How well a model of trusted text predicts each document, and whether that is good enough to keep it."""
     return quality.quality_report(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    vectors = neighbours.usable(read_table(spark, root, "embeddings"))
+    return neighbours.search(vectors, vectors.filter("vec_id % 20 = 0"))
+
+
+def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """How probable each document is under a neural language model of the others."""
+    return neural.score_documents(read_table(spark, root, "documents"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The records of web archives written from the crawled pages, copies stored once."""
+    return archives.archive_pages(read_table(spark, root, "pages")).drop("payload", "url")
+
+
+def licence_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Licence notices in documents, and how their wording differs from the usual one."""
+    return licences.find_licences(read_table(spark, root, "documents"))
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in documents: how much of each kind, and where."""
+    return private.private_report(read_table(spark, root, "documents"))
