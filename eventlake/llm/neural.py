@@ -25,7 +25,7 @@ from eventlake.llm.arrays import chunks, word_hashes
 from eventlake.llm.common import saved
 
 KNOWN = 1023
-FREQUENT_WORDS = 1_000_000
+FREQUENT_WORDS = 200_000
 END = np.uint64(0)
 WIDTH = 16
 
@@ -166,7 +166,7 @@ def score_documents(docs: DataFrame, every: int = 16) -> DataFrame:
     training = docs.filter("NOT held_out")
     counts = saved(count_words(training), "neural-counts")
     total, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas()
+    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow().to_pandas()
     vocabulary = Vocabulary(top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64))
     known = vocabulary.frequency[:KNOWN].sum()
     base_log = np.log10(total + types + 1)
