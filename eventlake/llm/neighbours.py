@@ -35,11 +35,11 @@ def _matrix(column: pd.Series, kind: type = np.float64) -> np.ndarray:
 
 def neighbour_graph(x: np.ndarray, k: int = 10) -> np.ndarray:
     """The ``k`` nearest others of each vector by inner product."""
-    near = []
-    for start in range(0, len(x), 1024):
-        scores = x[start : start + 1024] @ x.T
+    near, x = [], x.astype(np.float32)
+    for start in range(0, len(x), 256):
+        scores = x[start : start + 256] @ x.T
         scores[np.arange(len(scores)), np.arange(start, start + len(scores))] = -np.inf
-        near.append(np.argpartition(-scores, k, axis=1)[:, :k])
+        near.append(np.argpartition(scores, -k, axis=1)[:, -k:].astype(np.int32))
     return np.concatenate(near)
 
 
@@ -100,7 +100,7 @@ def _softmax(z: np.ndarray) -> np.ndarray:
 
 def fit(vectors: DataFrame, parts: int, sample: int = 20_000) -> np.ndarray:
     """The classifier, fitted to at most ``sample`` vectors picked by a hash of their ids."""
-    picked = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).toPandas()
+    picked = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).toArrow().to_pandas()
     x = _matrix(picked["vector"])
     if len(x) <= max(parts, 11):
         return np.zeros((x.shape[1] + 1, 1))
