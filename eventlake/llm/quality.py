@@ -132,7 +132,7 @@ def fit(texts: DataFrame) -> CharacterModel:
 
 def _columns(df: DataFrame, kind: type) -> tuple[np.ndarray, np.ndarray]:
     """Two columns of a model table, which has at most ``SYMBOLS**ORDER`` rows."""
-    rows = df.toPandas()
+    rows = df.toArrow().to_pandas()
     return rows.iloc[:, 0].to_numpy(np.int64), rows.iloc[:, 1].to_numpy(kind)
 
 
