@@ -17,18 +17,8 @@ from pyspark.sql import functions as F
 # Full-text match (``\z`` also refuses a trailing line break); ASCII digits only.
 ISO_INSTANT = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})(?:\.(\d{1,9}))?(Z|[+-]\d{2}:\d{2})?\z"
 
-# The normalised form handed to Spark's strict formatter.
-NORMALISED_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
-
 
 def parse_iso_instant(text: Column) -> Column:
     """Parse ISO-8601 text to a ``timestamp``; NULL when the text is not a full valid instant."""
-    seconds = F.regexp_extract(text, ISO_INSTANT, 1)
-    fraction = F.rpad(F.regexp_extract(text, ISO_INSTANT, 2), 6, "0")
-    zone = F.regexp_extract(text, ISO_INSTANT, 3)
-    normalised = F.concat(
-        seconds, F.lit("."), fraction, F.when(zone == "", F.lit("Z")).otherwise(zone)
-    )
-    return F.when(
-        text.rlike(ISO_INSTANT), F.try_to_timestamp(normalised, F.lit(NORMALISED_FORMAT))
-    )
+    zoned = F.endswith(text, F.lit("Z")) | F.substring(text, -6, 1).isin("+", "-")
+    return F.when(text.rlike(ISO_INSTANT), F.when(zoned, text).otherwise(F.concat(text, F.lit("Z"))).try_cast("timestamp"))

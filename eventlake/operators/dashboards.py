@@ -34,7 +34,7 @@ def category_distribution(serving_category: DataFrame) -> DataFrame:
     return (
         serving_category.groupBy("category")
         .agg(F.sum("count").cast("bigint").alias("events"))
-        .withColumn("share", (F.col("events") / total).cast("double"))
+        .withColumn("share", F.coalesce(F.try_divide("events", total), F.lit(0.0)).cast("double"))
     )
 
 

@@ -90,7 +90,7 @@ def category_weight_drift(silver: DataFrame, weights: DataFrame) -> DataFrame:
     return both.select(
         F.coalesce(observed["category"], expected["category"]).alias("category"),
         F.coalesce(F.col("events"), F.lit(0)).cast("bigint").alias("events"),
-        (F.coalesce(F.col("events"), F.lit(0)) / total_events).cast("double").alias("observed_share"),
+        F.coalesce(F.try_divide("events", total_events), F.lit(0.0)).cast("double").alias("observed_share"),
         F.coalesce(F.col("weight") / total_weight, F.lit(0.0)).cast("double").alias("expected_share"),
     )
 

@@ -43,11 +43,12 @@ def high_water_value(serving: DataFrame, column: str = "window_end") -> object:
 def rows_after(rows: DataFrame, mark: object, column: str = "window_end") -> DataFrame:
     """Rows strictly after the mark; all rows when there is no mark (``None``).
 
-    The mark is a literal, so the comparison reaches the Parquet scan.
+    The mark is a literal, so the comparison reaches the Parquet scan. It
+    goes in as text, which no time zone shifts.
     """
     if mark is None:
         return rows
-    return rows.where(F.col(column) > F.lit(mark))
+    return rows.where(F.col(column) > F.lit(str(mark)).cast(rows.schema[column].dataType))
 
 
 def consistency_check(served: DataFrame, gold: DataFrame) -> DataFrame:

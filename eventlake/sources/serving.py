@@ -66,15 +66,19 @@ class FolderStore:
 
     def _commit(self, table: str, version: int, manifest: dict) -> None:
         p = f"{self._versions_dir(table)}/{version:020d}.json"
-        fs = self._fs(p)
-        try:
-            out = fs.create(self._path(p), False)
-        except Exception as exc:
-            raise LoadConflict(f"version {version} of {table} already exists") from exc
+        draft = f"{self._versions_dir(table)}/.{uuid.uuid4().hex}"
+        out = self._fs(p).create(self._path(draft), False)
         try:
             out.write(bytearray(json.dumps(manifest).encode("utf-8")))
         finally:
             out.close()
+        # renamed into place once complete, so a reader never sees half a version
+        hadoop, gateway = self.spark._jvm.org.apache.hadoop.fs, self.spark.sparkContext._gateway
+        files = hadoop.FileContext.getFileContext(self._path(p).toUri(), self.spark._jsc.hadoopConfiguration())
+        try:
+            files.rename(self._path(draft), self._path(p), gateway.new_array(getattr(hadoop, "Options$Rename"), 0))
+        except Exception as exc:
+            raise LoadConflict(f"version {version} of {table} already exists") from exc
 
     # -- table operations --
     def exists(self, table: str) -> bool:

@@ -14,6 +14,7 @@ and stops (backfills, scheduled runs, tests).
 
 from __future__ import annotations
 
+import uuid
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -39,6 +40,8 @@ class StreamSpec:
     checkpoint: str
     name: str | None = None
     fmt: str = "parquet"
+    #: Files a micro-batch may write; 1 keeps it whole for readers that take one file at a time.
+    files_per_batch: int | None = None
 
 
 def with_trigger(writer: DataStreamWriter, interval: str | None, available_now: bool) -> DataStreamWriter:
@@ -54,6 +57,8 @@ def append_to_table(
     df: DataFrame, spec: StreamSpec, interval: str | None, available_now: bool, partition_by: tuple[str, ...] = ()
 ) -> StreamingQuery:
     """Append each micro-batch to a table under the spec's checkpoint."""
+    if spec.files_per_batch:
+        df = df.repartition(spec.files_per_batch)
     writer = df.writeStream.format(spec.fmt).outputMode("append").option("checkpointLocation", spec.checkpoint)
     if spec.name:
         writer = writer.queryName(spec.name)
@@ -130,12 +135,16 @@ def start_gold(
     spec: StreamSpec,
     keys: tuple[str, ...] = (),
     available_now: bool = False,
-    interval: str | None = MINUTE_GOLD_TRIGGER,
+    interval: str | None = None,
     size: str = metrics.WINDOW,
     delay: str = metrics.DELAY,
     state_partitions: int = GOLD_STATE_PARTITIONS,
 ) -> StreamingQuery:
-    """Silver -> gold counts per window (and keys), append mode: final rows only."""
+    """Silver -> gold counts per window (and keys), append mode: final rows only.
+
+    Without an ``interval``, counts by key are updated at ``CATEGORY_GOLD_TRIGGER`` and plain ones at ``MINUTE_GOLD_TRIGGER``.
+    """
+    interval = interval or (CATEGORY_GOLD_TRIGGER if keys else MINUTE_GOLD_TRIGGER)
     with query_settings(spark, gold_settings(state_partitions)):
         return append_to_table(gold_counts(silver, keys, size, delay), spec, interval, available_now)
 
@@ -172,15 +181,20 @@ def start_clean_silver(
 def write_once(df: DataFrame, path: str) -> bool:
     """Write ``df`` to ``path`` unless an earlier attempt already committed it there.
 
-    The file committer publishes a folder's files and its ``_SUCCESS``
-    marker only when the whole write succeeds, so a marker means the batch is
-    complete; a failed attempt leaves nothing readers see.
+    The rows are written to a hidden folder beside ``path``, which is renamed
+    once it is complete. So ``path`` exists only as a whole, and what a failed
+    attempt left is never read.
     """
     spark = df.sparkSession
-    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    if marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker):
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.exists(target):
         return False
-    df.write.mode("append").parquet(path)
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    draft = f"{parent}/_attempt-{uuid.uuid4().hex}-{name.replace('=', '-')}"
+    df.write.parquet(draft)
+    if not fs.rename(spark._jvm.org.apache.hadoop.fs.Path(draft), target):
+        raise OSError(f"cannot move {draft} to {path}")
     return True
 
 

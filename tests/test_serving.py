@@ -85,3 +85,34 @@ def test_compaction_keeps_rows(spark, tmp_path):
     store.compact("category_metrics", files=1)
     assert len(store.current("category_metrics")[1]["parts"]) == 1
     assert content(store) == before
+
+
+@pytest.mark.parametrize("zone", ["Asia/Tokyo", "America/Los_Angeles"])
+def test_mark_does_not_depend_on_the_local_time_zone(spark, monkeypatch, zone):
+    import time
+
+    from eventlake.operators.serving import high_water_value, rows_after
+
+    rows = gold_rows(spark)
+    mark = high_water_value(rows.filter("window_end <= TIMESTAMP_NTZ'2026-01-01 00:01:00'"))
+    monkeypatch.setenv("TZ", zone)
+    time.tzset()
+    try:
+        assert rows_after(rows, mark).count() == 2
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+
+
+def test_half_written_version_is_not_read(spark, tmp_path):
+    store = store_with(spark, tmp_path, GOLD)
+    before = content(store)
+    (tmp_path / "serving/category_metrics/_versions/.draft").write_text("")
+    assert content(store) == before
+
+
+def test_shares_without_events_are_zero(spark):
+    from eventlake.operators.dashboards import category_distribution
+
+    rows = spark.createDataFrame([("a", 0), ("b", 0)], "category string, count long")
+    assert [r["share"] for r in category_distribution(rows).collect()] == [0.0, 0.0]

@@ -96,3 +96,20 @@ def test_gold_settings_do_not_leak_into_the_session(spark, tmp_path):
     jobs.await_run(jobs.start_gold(spark, jobs.bronze_stream(spark, f"{base}/silver"), spec, available_now=True))
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     assert spark.conf.get("spark.sql.streaming.statefulOperator.allowMultiple") == "true"
+
+
+def test_write_once_retries_without_repeats(spark, tmp_path):
+    path = tmp_path / "batch=1"
+    df = spark.createDataFrame([(1,), (2,)], "x int")
+    jobs.write_once(df, str(path))
+    (path / "_SUCCESS").unlink()
+    jobs.write_once(df, str(path))
+    assert spark.read.parquet(str(path)).count() == 2
+
+
+def test_one_file_per_batch(spark, tmp_path):
+    base = str(tmp_path / "whole")
+    spark.createDataFrame(bronze_rows([at(0, m) for m in range(40)], 0), BRONZE_SCHEMA).repartition(8).write.parquet(f"{base}/bronze")
+    spec = jobs.StreamSpec(f"{base}/silver", f"{base}/ck", files_per_batch=1)
+    jobs.await_run(jobs.start_silver(jobs.bronze_stream(spark, f"{base}/bronze"), spec, available_now=True))
+    assert len(set(r[0] for r in spark.read.parquet(spec.path).selectExpr("input_file_name()").collect())) == 1
