@@ -41,7 +41,7 @@ def _common_shingles(docs: DataFrame, words: int) -> np.ndarray:
             yield pd.DataFrame({"shingle": found[n > 2].view(np.int64), "n": n[n > 2]})
 
     counts = docs.select("text").mapInPandas(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "shingle").limit(FREQUENT_SHINGLES).toPandas()
+    top = counts.orderBy(F.desc("n"), "shingle").limit(FREQUENT_SHINGLES).toArrow().to_pandas()
     return top["shingle"].to_numpy(np.int64)[::-1].view(np.uint64)
 
 
@@ -101,7 +101,9 @@ def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int, si
 
     same = docs["doc_id"].eqNullSafe(wanted["_id"]) & (F.xxhash64(docs["text"]) == wanted["_hash"])
     texts = docs.join(wanted, same).select("set_key", docs["text"])
-    whole = saved(texts.mapInPandas(shingles, "set_key long, shingles array<long>").dropDuplicates(["set_key"]), "similar-sets")
+    whole = saved(texts.mapInPandas(shingles, "set_key long, shingles array<long>"), "similar-sets")
+    if whole.count() > wanted.count():  # only rows repeated in full give a set twice
+        whole = saved(whole.dropDuplicates(["set_key"]), "similar-sets")
     left = whole.select(F.col("set_key").alias("a"), F.col("shingles").alias("left"))
     right = whole.select(F.col("set_key").alias("b"), F.col("shingles").alias("right"))
     common = F.size(F.array_intersect("left", "right"))
@@ -139,14 +141,14 @@ def link_documents(docs: DataFrame, words: int = 5, similarity: int = 80) -> Dat
         .select("set_key", "group_key", "n", "first.*"), "similar-texts",
     )
     groups = filled.dropDuplicates(["group_key"]).select("group_key", "n", F.posexplode("prefix").alias("pos", "shingle"))
-    entry = F.struct("pos", "group_key", "n")
-    meeting = groups.groupBy("shingle").agg(F.min(entry).alias("leader"), F.count("*").alias("groups")).filter("groups > 1")
-    met = saved(groups.join(meeting.drop("groups"), "shingle"), "similar-meetings")
+    meeting = groups.groupBy("shingle").agg(F.count("*").alias("groups")).filter("groups > 1").select("shingle")
+    met = saved(groups.join(meeting, "shingle"), "similar-meetings")
+    leaders = met.groupBy("shingle").agg(F.min(F.struct("pos", "group_key", "n")).alias("leader"))
 
     heads = sets.groupBy("group_key").agg(F.min("set_key").alias("head"))
     own = sets.join(heads, "group_key").filter("set_key != head").select(F.col("set_key").alias("a"), F.col("head").alias("b"))
     best = (
-        met.select(F.struct("group_key", "n", "pos").alias("x"), F.col("leader").alias("y"))
+        met.join(leaders, "shingle").select(F.struct("group_key", "n", "pos").alias("x"), F.col("leader").alias("y"))
         .filter((F.col("x.group_key") != F.col("y.group_key")) & _may_link("x", "y", similarity))
         .groupBy(F.col("x.group_key").alias("group_key")).agg(F.min("y").alias("leader"))
     )
