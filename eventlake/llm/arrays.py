@@ -10,7 +10,8 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-CHUNK_BYTES = 4 << 20
+#: Working arrays take about 40 times as much.
+CHUNK_BYTES = 1 << 20
 
 _random = np.random.default_rng(20240229)
 _SPACE = np.zeros(256, bool)

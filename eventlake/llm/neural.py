@@ -41,7 +41,7 @@ def count_words(texts: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [np.unique(_tokens(part)[0], return_counts=True) for _, part in chunks(batch["text"], 16 << 20)]
+            found = [np.unique(_tokens(part)[0], return_counts=True) for _, part in chunks(batch["text"], 4 << 20)]
             for word, n in found:
                 yield pd.DataFrame({"word": word.view(np.int64), "n": n.astype(np.int64)})
 

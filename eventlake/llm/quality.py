@@ -37,15 +37,16 @@ class CharacterModel:
     def _build(self) -> None:
         self._symbols = np.full(0x110000, OTHER, np.int32)
         self._symbols[self.alphabet] = np.arange(2, 2 + len(self.alphabet))
-        table = np.full(1, 1 / SYMBOLS)
+        table = np.full((1, SYMBOLS), 1 / SYMBOLS, np.float32)
         for n, ((runs, p), (contexts, share)) in enumerate(zip(self.seen, self.backoff)):
             left = np.ones(SYMBOLS**n, np.float32)
             left[contexts] = share
-            # row: context, column: next symbol; contexts that differ in their first symbol back off alike
-            shorter = np.full((1, SYMBOLS), table[0]) if n == 0 else np.tile(table.reshape(-1, SYMBOLS), (SYMBOLS, 1))
-            table = (left[:, None] * shorter[: len(left)]).astype(np.float32).ravel()
+            # contexts that differ in their first symbol alone back off to the same shorter one
+            table = (left.reshape(-1, len(table), 1) * table).reshape(-1)
             table[runs] = p
-        self._table = np.log(table)
+            table = table.reshape(-1, SYMBOLS)
+        table = table.reshape(-1)
+        self._table = np.log(table, out=table)
 
     def perplexity(self, texts: pd.Series) -> np.ndarray:
         """Per character; NaN for texts without characters."""
