@@ -220,6 +220,7 @@ def decode_registered(
         passthrough + _binary_fields(union_fields, tag) + [StructField(tag + "exact", BooleanType())]
     )
     layouts = {sid: ([t for _, t in fields], [n for n, _ in fields]) for sid, fields in schemas.items()}
+    known = np.array(list(layouts), dtype=np.int64)
 
     def decode(batches):
         for batch in batches:
@@ -227,7 +228,8 @@ def decode_registered(
             ids = np.where(pd.isna(ids), -1, ids).astype(np.int64)
             merged: dict[str, pa.Array] = {}
             exact_all = np.zeros(batch.num_rows, dtype=bool)
-            for sid, (types, names) in layouts.items():
+            for sid in np.intersect1d(ids, known):
+                types, names = layouts[int(sid)]
                 mine = ids == sid
                 columns, _, exact = _decode_arrow(batch.column(value), types, start, allowed=mine)
                 exact_all |= exact

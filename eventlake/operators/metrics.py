@@ -69,12 +69,15 @@ def _per_delivery_windows(
 
     Whether a row is late depends only on its delivery and its window, so
     everything after this works on aggregated rows, partially aggregated
-    before the shuffle; hot keys cost one partial row per task.
+    before the shuffle; hot keys cost one partial row per task. The last
+    filter keeps every row; it makes all readers ask for the same columns, so
+    Spark computes the aggregate once.
     """
     return (
         silver.where(F.col(time_col).isNotNull())
         .groupBy(delivery.alias("delivery"), F.window(time_col, size).alias("window"), *keys)
         .agg(F.count(F.lit(1)).alias("rows"), F.max(time_col).alias("__max_time"))
+        .where((F.col("rows") > 0) & F.col("__max_time").isNotNull())
     )
 
 
@@ -112,7 +115,7 @@ def _judged(per: DataFrame, delay_seconds: int) -> tuple[DataFrame, Column]:
     """Aggregated rows with their late verdict, and the final watermark as a scalar."""
     marks = _watermarks(per, delay_seconds)
     final_mark = marks.agg(F.max("watermark")).scalar()
-    judged = per.join(F.broadcast(marks.select("delivery", "late_before")), "delivery", "left").withColumn(
+    judged = per.join(marks.select("delivery", "late_before"), "delivery", "left").withColumn(
         "late", F.coalesce(F.col("window.end") <= F.col("late_before"), F.lit(False))
     )
     return judged, final_mark

@@ -62,26 +62,24 @@ def rejects(bronze: DataFrame) -> DataFrame:
 def quality_profile(bronze: DataFrame) -> DataFrame:
     """Rows and distinct positions breaking each rule, each rule on its own, plus the share of all rows.
 
-    Positions are de-duplicated first (copies at one position are equal), so
-    the per-rule distinct counts need no distinct aggregate.
+    Only rows that break a rule are grouped by position (copies at one
+    position are equal); all rows are merely counted.
     """
     breaks = rule_breaks(bronze)
-    per_position = bronze.groupBy(*POSITION).agg(
+    all_rows = bronze.agg(F.count(F.lit(1))).scalar()
+    per_position = bronze.where(F.greatest(*breaks.values())).groupBy(*POSITION).agg(
         F.count(F.lit(1)).alias("copies"), *[F.max(breaks[r]).alias(r) for r in RULES]
     )
     totals = per_position.agg(
-        F.sum("copies").alias("__all"),
         *[F.sum(F.when(F.col(r), F.col("copies")).otherwise(0)).alias(f"{r}__rows") for r in RULES],
         *[F.count_if(F.col(r)).alias(f"{r}__positions") for r in RULES],
     )
     stack = ", ".join(f"'{r}', `{r}__rows`, `{r}__positions`" for r in RULES)
-    return totals.select(
-        F.col("__all"), F.expr(f"stack({len(RULES)}, {stack}) as (rule, rows, positions)")
-    ).select(
+    return totals.select(F.expr(f"stack({len(RULES)}, {stack}) as (rule, rows, positions)")).select(
         "rule",
         F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
         F.col("positions").cast("bigint").alias("positions"),
-        (F.coalesce(F.col("rows"), F.lit(0)) / F.col("__all")).cast("double").alias("share"),
+        F.try_divide(F.coalesce(F.col("rows"), F.lit(0)), all_rows).cast("double").alias("share"),
     )
 
 

@@ -71,7 +71,7 @@ def wire_header_audit(records: DataFrame, registered_ids: DataFrame) -> DataFram
     )
     counts = headers.groupBy("magic_byte", "schema_id").agg(F.count(F.lit(1)).alias("records"))
     ids = registered_ids.select(F.col("schema_id").cast("bigint").alias("schema_id")).distinct()
-    flagged = counts.join(F.broadcast(ids.withColumn("__known", F.lit(True))), "schema_id", "left")
+    flagged = counts.join(ids.withColumn("__known", F.lit(True)), "schema_id", "left")
     return flagged.select(
         "magic_byte",
         "schema_id",
@@ -82,9 +82,9 @@ def wire_header_audit(records: DataFrame, registered_ids: DataFrame) -> DataFram
 
 def category_weight_drift(silver: DataFrame, weights: DataFrame) -> DataFrame:
     """Observed share of each category in silver against the share its generator weight predicts."""
-    total_events = silver.agg(F.count(F.lit(1))).scalar()
-    total_weight = weights.agg(F.sum("weight")).scalar()
     observed = silver.groupBy("category").agg(F.count(F.lit(1)).alias("events"))
+    total_events = observed.agg(F.sum("events")).scalar()
+    total_weight = weights.agg(F.sum("weight")).scalar()
     expected = weights.select("category", "weight")
     both = observed.join(expected, observed["category"].eqNullSafe(expected["category"]), "full_outer")
     return both.select(
@@ -122,16 +122,22 @@ def ingest_lag_percentiles(bronze: DataFrame, accuracy: int = 10000) -> DataFram
 
 
 def event_fate_summary(bronze: DataFrame, delay_seconds: int = 60, size_seconds: int = 60) -> DataFrame:
-    """Place every bronze row in one fate: dropped at silver, no time, open window or closed window."""
-    cutoff = bronze.agg(F.max("event_time") - F.make_dt_interval(secs=F.lit(delay_seconds))).scalar()
-    window_end = window_end_of(F.col("event_time"), size_seconds)
+    """Place every bronze row in one fate: dropped at silver, no time, open window or closed window.
+
+    Rows are counted per window first, in one pass. What is compared with the
+    latest event time afterwards is at most two rows per window.
+    """
+    per_window = bronze.groupBy(
+        window_end_of(F.col("event_time"), size_seconds).alias("window_end"), F.col("product_id").isNull().alias("no_product")
+    ).agg(F.count(F.lit(1)).alias("rows"), F.max("event_time").alias("latest"))
+    cutoff = F.max("latest").over(Window.partitionBy()) - F.make_dt_interval(secs=F.lit(delay_seconds))
     fate = (
-        F.when(F.col("product_id").isNull(), F.lit("no_product"))
-        .when(F.col("event_time").isNull(), F.lit("no_time"))
-        .when(window_end > cutoff, F.lit("open_window"))
+        F.when(F.col("no_product"), F.lit("no_product"))
+        .when(F.col("window_end").isNull(), F.lit("no_time"))
+        .when(F.col("window_end") > F.col("cutoff"), F.lit("open_window"))
         .otherwise(F.lit("closed_window"))
     )
-    return bronze.select(fate.alias("fate")).groupBy("fate").agg(F.count(F.lit(1)).alias("rows"))
+    return per_window.withColumn("cutoff", cutoff).groupBy(fate.alias("fate")).agg(F.sum("rows").alias("rows"))
 
 
 def gold_reconciliation(gold_minute: DataFrame, gold_category: DataFrame) -> DataFrame:

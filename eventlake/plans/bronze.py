@@ -9,7 +9,7 @@ from eventlake.operators import ingest, metrics, quality, reports
 from eventlake.operators.metrics import flatten_window, hour_bucket
 from eventlake.plans.sql import bronze_view, closed_windows, delivery_marks, iso_instant
 from eventlake.session import configure
-from eventlake.sources.tables import read_table
+from eventlake.sources.tables import read_table, written
 
 LANDED = "landed_views"
 
@@ -27,10 +27,9 @@ SELECT * FROM ({bronze_view()}) b
 
 def parse_event_time(spark: SparkSession, root: str) -> DataFrame:
     """Each landed position once, with its event-time text and the instant it parses to (or NULL)."""
-    bronze = landed_bronze(spark, root)
-    return bronze.dropDuplicates(["topic", "partition", "offset"]).select(
-        "topic", "partition", "offset", "event_timestamp", "event_time"
-    )
+    configure(spark)
+    stored = read_table(spark, root, LANDED).select("topic", "partition", "offset", "event_timestamp")
+    return ingest.with_event_time(stored.distinct())
 
 
 PARSE_EVENT_TIME_SQL = f"""
@@ -80,8 +79,8 @@ WHERE ({_REASON}) IS NULL
 
 
 def silver_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Rejected landed positions with the first strict rule each breaks and its copies."""
-    return quality.rejects(landed_bronze(spark, root))
+    """The quarantine table of landed positions: the first strict rule each breaks, and its copies."""
+    return written(quality.rejects(landed_bronze(spark, root)), "silver-rejects")
 
 
 SILVER_REJECTS_SQL = f"""

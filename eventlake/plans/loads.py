@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from eventlake.operators import serving
-from eventlake.sources.serving import FolderStore
+from eventlake.sources.serving import FolderStore, JdbcStore
 
 
 class KeyViolation(ValueError):
@@ -34,30 +34,30 @@ def check_keys(rows: DataFrame, keys: tuple[str, ...], sample: int = 5) -> None:
         raise KeyViolation(f"{len(bad)}+ keys break the primary key {keys}: {[tuple(r) for r in bad]}")
 
 
-def full_refresh(store: FolderStore, table: str, rows: DataFrame, keys: tuple[str, ...]) -> LoadReport:
+def full_refresh(store: FolderStore | JdbcStore, table: str, rows: DataFrame, keys: tuple[str, ...]) -> LoadReport:
     """Replace the serving table with ``rows`` in one transaction."""
     check_keys(rows, keys)
-    version, _ = store.current(table)
+    seen = store.current(table)
     part = store.stage(table, rows)
-    loaded = store.staged_rows(table, part)
-    store.publish(table, part, replace=True, expected_version=version)
+    loaded = store.staged_rows(part)
+    store.publish(table, part, replace=True, seen=seen)
     return LoadReport(table, loaded, store.read(table).count())
 
 
-def incremental_load(store: FolderStore, table: str, rows: DataFrame, keys: tuple[str, ...]) -> LoadReport:
+def incremental_load(store: FolderStore | JdbcStore, table: str, rows: DataFrame, keys: tuple[str, ...]) -> LoadReport:
     """Append only the rows whose window ends after the newest window the table holds.
 
     With an empty table there is no mark and every row is new. Rows at or
     before the mark are never loaded, even when the table lacks them; a full
     refresh repairs such gaps. Nothing is written when there are no new rows.
     """
-    version, _ = store.current(table)
+    seen = store.current(table)
     mark_value = serving.high_water_value(store.read(table))
     new_rows = serving.rows_after(rows, mark_value)
     check_keys(new_rows, keys)
     if new_rows.isEmpty():
         return LoadReport(table, 0, store.read(table).count(), mark_value)
     part = store.stage(table, new_rows)
-    loaded = store.staged_rows(table, part)
-    store.publish(table, part, replace=False, expected_version=version)
+    loaded = store.staged_rows(part)
+    store.publish(table, part, replace=False, seen=seen)
     return LoadReport(table, loaded, store.read(table).count(), mark_value)

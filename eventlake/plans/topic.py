@@ -9,10 +9,10 @@ from eventlake.functions.avro import decode_fields, decode_registered, encode_re
 from eventlake.operators import ingest, reports
 from eventlake.plans.sql import avro_fields, closed_windows, iso_instant
 from eventlake.schemas import EVENT_COLUMNS, EVENT_FIELDS
-from eventlake.session import configure
+from eventlake.session import configure, run_dir
 from eventlake.sources import registry
-from eventlake.sources.tables import read_table
-from eventlake.sources.topic import TOPIC, assign_offsets, encodable, to_records
+from eventlake.sources.tables import read_table, written
+from eventlake.sources.topic import TOPIC, assign_offsets, encodable, publish, to_records
 
 RECORDS = "topic_records"
 REGISTRY = "schema_versions"
@@ -38,7 +38,7 @@ def topic_replay(spark: SparkSession, root: str) -> DataFrame:
     configure(spark)
     records = read_table(spark, root, RECORDS)
     decoded = decode_with_registry(records, read_table(spark, root, REGISTRY))
-    return decoded.where(F.col("decoded")).select(
+    replayed = decoded.where(F.col("decoded")).select(
         "topic",
         "partition",
         "offset",
@@ -46,6 +46,7 @@ def topic_replay(spark: SparkSession, root: str) -> DataFrame:
         *EVENT_COLUMNS,
         "referrer",
     )
+    return written(replayed, "topic-replay")
 
 
 # The registered layouts of the product-view subject: version 1, and version 2 with a referrer.
@@ -99,7 +100,7 @@ def undecodable_records(spark: SparkSession, root: str) -> DataFrame:
     reg = read_table(spark, root, REGISTRY)
     decoded = decode_with_registry(records, reg)
     known = registry.subject_schemas(reg).select(F.col("schema_id").cast("bigint").alias("__sid"), F.lit(True).alias("__known"))
-    judged = decoded.join(F.broadcast(known), decoded["schema_id"] == known["__sid"], "left")
+    judged = decoded.join(known, decoded["schema_id"] == known["__sid"], "left")
     value = F.col("value")
     reason = (
         F.when(value.isNull(), F.lit("null_value"))
@@ -108,11 +109,9 @@ def undecodable_records(spark: SparkSession, root: str) -> DataFrame:
         .when(F.col("__known").isNull(), F.lit("unknown_schema"))
         .when(~F.col("decoded"), F.lit("bad_body"))
     )
-    return (
-        judged.withColumn("reason", reason)
-        .where(F.col("reason").isNotNull())
-        .select("topic", "partition", "offset", "reason", F.octet_length(value).alias("value_bytes"))
-    )
+    rejected = judged.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    sized = rejected.select("topic", "partition", "offset", "reason", F.octet_length(value).alias("value_bytes"))
+    return written(sized, "undecodable-records")
 
 
 def wire_header_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -165,7 +164,9 @@ def topic_publish(spark: SparkSession, root: str) -> DataFrame:
         F.col("offset").alias("__src_offset"),
     )
     numbered = assign_offsets(to_records(source, schema_id=1, topic=TOPIC, keep=order), order=list(order))
-    return numbered.select("key", "value", "topic", "partition", "offset")
+    folder = run_dir(spark, "published-topic")
+    publish(numbered.select("key", "value", "topic", "partition", "offset"), path=folder)
+    return spark.read.parquet(folder)
 
 
 def bronze_backfill(spark: SparkSession, root: str) -> DataFrame:

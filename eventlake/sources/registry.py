@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 
 from eventlake.schemas import SUBJECT
 
-# A subject's registry is metadata: refuse anything that looks like data.
-MAX_SCHEMAS = 10_000
-
 
 def subject_schemas(registry: DataFrame, subject: str = SUBJECT) -> DataFrame:
     return registry.where(F.col("subject") == F.lit(subject))
@@ -21,11 +18,9 @@ def load_layouts(registry: DataFrame, subject: str = SUBJECT) -> dict[int, list[
     """Field layouts of a subject's schemas, keyed by schema id, read on the driver.
 
     Decoding needs each layout when the plan is built. The registry holds one
-    row per schema version, so it is bounded; its size is checked anyway.
+    row per schema version, so it grows with releases, not with records.
     """
-    rows = subject_schemas(registry, subject).select("schema_id", "schema_json").limit(MAX_SCHEMAS + 1).collect()
-    if len(rows) > MAX_SCHEMAS:
-        raise ValueError(f"more than {MAX_SCHEMAS} schemas for subject {subject!r}")
+    rows = subject_schemas(registry, subject).select("schema_id", "schema_json").collect()
     layouts = {}
     for row in rows:
         spec = json.loads(row["schema_json"])

@@ -1,183 +1,127 @@
 """Serving stores: where loads publish gold rows for dashboards, all or nothing.
 
-``FolderStore`` keeps each serving table as Parquet parts under a folder
-plus numbered version manifests listing the parts that make up the table.
-Spark writes a load's rows into a new part first (staging); the load then
-commits by creating the next manifest, a single small file created only if
-absent. Readers resolve the newest manifest, so they see the table before
-or after a load and never a half-written one, and two loads racing for the
-same version cannot both win. A full refresh commits a manifest holding
-only the new part; an incremental load adds its part to the previous list.
-
-``JdbcStore`` targets a database (PostgreSQL in production): Spark writes
-the rows into a staging table, then one JDBC transaction moves them into
-the target. The test suite does not exercise it: it runs without a JDBC
-driver or a database server.
+A load first writes its rows where nobody reads them (staging) and then
+makes them part of the table in one step, so readers see the table before or
+after a load, never in between. Both stores have the methods the loads in
+``eventlake.plans.loads`` call: ``current``, ``read``, ``stage``,
+``staged_rows`` and ``publish``.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
 class LoadConflict(RuntimeError):
-    """Another load committed the same table version first."""
+    """The table changed while a load was preparing its rows."""
 
 
 @dataclass
 class FolderStore:
-    spark: SparkSession
-    root: str
-
-    # -- file system helpers (Hadoop API, so HDFS and object stores work too) --
-    def _path(self, p: str):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(p)
-
-    def _fs(self, p: str):
-        return self._path(p).getFileSystem(self.spark._jsc.hadoopConfiguration())
-
-    def _table_dir(self, table: str) -> str:
-        return f"{self.root.rstrip('/')}/{table}"
-
-    def _versions_dir(self, table: str) -> str:
-        return f"{self._table_dir(table)}/_versions"
-
-    def _versions(self, table: str) -> list[int]:
-        d = self._versions_dir(table)
-        fs = self._fs(d)
-        if not fs.exists(self._path(d)):
-            return []
-        names = [s.getPath().getName() for s in fs.listStatus(self._path(d))]
-        return sorted(int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit())
+    """Serving tables as catalog views over Parquet folders.
 
-    def _manifest(self, table: str, version: int) -> dict:
-        p = f"{self._versions_dir(table)}/{version:020d}.json"
-        stream = self._fs(p).open(self._path(p))
-        try:
-            text = self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-        finally:
-            stream.close()
-        return json.loads(text)
+    Each load writes a folder of its own under ``root``. The view with the
+    table's name lists the folders that count, and publishing redefines it in
+    one catalog change. An append adds a folder to the view; a full refresh
+    leaves one. Sessions see each other's tables when they share a catalog.
+    """
 
-    def _commit(self, table: str, version: int, manifest: dict) -> None:
-        p = f"{self._versions_dir(table)}/{version:020d}.json"
-        draft = f"{self._versions_dir(table)}/.{uuid.uuid4().hex}"
-        out = self._fs(p).create(self._path(draft), False)
-        try:
-            out.write(bytearray(json.dumps(manifest).encode("utf-8")))
-        finally:
-            out.close()
-        # renamed into place once complete, so a reader never sees half a version
-        hadoop, gateway = self.spark._jvm.org.apache.hadoop.fs, self.spark.sparkContext._gateway
-        files = hadoop.FileContext.getFileContext(self._path(p).toUri(), self.spark._jsc.hadoopConfiguration())
-        try:
-            files.rename(self._path(draft), self._path(p), gateway.new_array(getattr(hadoop, "Options$Rename"), 0))
-        except Exception as exc:
-            raise LoadConflict(f"version {version} of {table} already exists") from exc
-
-    # -- table operations --
-    def exists(self, table: str) -> bool:
-        return bool(self._versions(table))
+    spark: SparkSession
+    root: str
+    database: str = "default"
 
-    def current(self, table: str) -> tuple[int, dict] | None:
-        versions = self._versions(table)
-        if not versions:
-            return None
-        return versions[-1], self._manifest(table, versions[-1])
+    def _view(self, table: str) -> str:
+        return f"`{self.database}`.`{table}`"
 
     def create(self, table: str, schema: StructType) -> None:
-        """Create an empty table with the given schema (version 0)."""
-        self._commit(table, 0, {"schema": schema.json(), "parts": []})
+        """Start the table without rows; a view of that name is redefined, its folders stay."""
+        part = self.stage(table, self.spark.createDataFrame([], schema))
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self._view(table)} AS SELECT * FROM parquet.`{part}`")
+
+    def current(self, table: str) -> str:
+        """The view's query, which changes with every load."""
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._view(table)}")
+        return described.where(F.col("col_name") == "View Text").first()["data_type"]
 
     def read(self, table: str) -> DataFrame:
-        """The table's committed rows."""
-        cur = self.current(table)
-        if cur is None:
-            raise FileNotFoundError(f"serving table {table} does not exist")
-        _, manifest = cur
-        schema = StructType.fromJson(json.loads(manifest["schema"]))
-        parts = [f"{self._table_dir(table)}/{p}" for p in manifest["parts"]]
-        if not parts:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*parts)
+        """The table's published rows."""
+        return self.spark.table(self._view(table))
 
     def stage(self, table: str, rows: DataFrame) -> str:
-        """Write rows into a new, not yet visible part; returns its name."""
-        name = f"part-{uuid.uuid4().hex}"
-        rows.write.mode("errorifexists").parquet(f"{self._table_dir(table)}/{name}")
-        return name
+        """Write rows into a new folder that the table does not list yet; returns its path."""
+        part = f"{self.root.rstrip('/')}/{table}/part-{uuid.uuid4().hex}"
+        rows.write.parquet(part)
+        return part
 
-    def staged_rows(self, table: str, part: str) -> int:
-        return self.spark.read.parquet(f"{self._table_dir(table)}/{part}").count()
+    def staged_rows(self, part: str) -> int:
+        return self.spark.read.parquet(part).count()
 
-    def compact(self, table: str, files: int | None = None) -> int:
-        """Rewrite the current parts as one part, in one commit; returns the new version.
+    def publish(self, table: str, part: str, replace: bool, seen: str) -> None:
+        """Make the table the staged rows (replace), or add them to it.
 
-        Incremental loads add a part each; compacting keeps reads from
-        listing ever more small parts. Rows are unchanged. The scan packs
-        small files into read splits, so the new part has about one file per
-        split unless ``files`` asks for fewer.
+        ``seen`` is what ``current`` gave when the load began; the load fails
+        if another one was published since.
         """
-        version, _ = self.current(table)
-        rows = self.read(table)
-        part = self.stage(table, rows.coalesce(files) if files else rows)
-        return self.publish(table, part, replace=True, expected_version=version)
-
-    def publish(self, table: str, part: str, replace: bool, expected_version: int) -> int:
-        """Make a staged part visible in one step: the table becomes it (replace) or gains it (append)."""
-        cur = self.current(table)
-        if cur is None or cur[0] != expected_version:
+        if self.current(table) != seen:
             raise LoadConflict(f"{table} changed during the load")
-        version, manifest = cur
-        parts = [part] if replace else manifest["parts"] + [part]
-        self._commit(table, version + 1, {"schema": manifest["schema"], "parts": parts})
-        return version + 1
+        rows = f"SELECT * FROM parquet.`{part}`"
+        self.spark.sql(f"ALTER VIEW {self._view(table)} AS {rows if replace else f'{seen} UNION ALL {rows}'}")
 
 
 @dataclass
 class JdbcStore:
-    """A serving database reached over JDBC; loads stage rows, then move them in one transaction."""
+    """Serving tables in PostgreSQL; rows go to a staging table, then one transaction moves them."""
 
     spark: SparkSession
     url: str
     properties: dict
 
+    def connect(self):
+        """A connection for the statements that must share one transaction."""
+        jvm = self.spark._jvm
+        props = jvm.java.util.Properties()
+        for key, val in self.properties.items():
+            props.setProperty(key, str(val))
+        return jvm.java.sql.DriverManager.getConnection(self.url, props)
+
     def read(self, table: str) -> DataFrame:
         return self.spark.read.jdbc(self.url, table, properties=self.properties)
 
-    def query(self, sql: str) -> DataFrame:
-        """Run a query in the database (aggregates are computed there, not after a full read)."""
-        return self.spark.read.format("jdbc").option("url", self.url).option("query", sql).options(**self.properties).load()
+    def current(self, table: str) -> int:
+        """The number of rows, which changes with every load that adds some."""
+        return self.read(table).count()
 
     def stage(self, table: str, rows: DataFrame, batchsize: int = 10_000, partitions: int = 8) -> str:
+        """Write rows into a new staging table, columns in the target's order; returns its name."""
         name = f"{table}_staging_{uuid.uuid4().hex[:8]}"
-        rows.coalesce(partitions).write.option("batchsize", str(batchsize)).jdbc(
-            self.url, name, mode="errorifexists", properties=self.properties
-        )
+        ordered = rows.select(*self.read(table).columns).coalesce(partitions)
+        ordered.write.option("batchsize", str(batchsize)).jdbc(self.url, name, mode="errorifexists", properties=self.properties)
         return name
 
-    def publish(self, table: str, staging: str, replace: bool) -> int:
-        """DELETE (for a replace) and INSERT ... SELECT from staging, committed together."""
-        jvm = self.spark._jvm
-        props = jvm.java.util.Properties()
-        for key, val in self.properties.items():
-            props.setProperty(key, str(val))
-        conn = jvm.java.sql.DriverManager.getConnection(self.url, props)
+    def staged_rows(self, part: str) -> int:
+        return self.read(part).count()
+
+    def publish(self, table: str, part: str, replace: bool, seen: int) -> None:
+        """Move the staged rows into the table in one transaction; the lock keeps other loads out until it ends."""
+        conn = self.connect()
         try:
             conn.setAutoCommit(False)
             stmt = conn.createStatement()
+            stmt.execute(f"LOCK TABLE {table} IN EXCLUSIVE MODE")
+            found = stmt.executeQuery(f"SELECT count(*) FROM {table}")
+            found.next()
+            if found.getLong(1) != seen:
+                raise LoadConflict(f"{table} changed during the load")
             if replace:
                 stmt.executeUpdate(f"DELETE FROM {table}")
-            moved = stmt.executeUpdate(f"INSERT INTO {table} SELECT * FROM {staging}")
-            conn.commit()
-            stmt.executeUpdate(f"DROP TABLE {staging}")
+            stmt.executeUpdate(f"INSERT INTO {table} SELECT * FROM {part}")
+            stmt.executeUpdate(f"DROP TABLE {part}")
             conn.commit()
-            return int(moved)
         except Exception:
             conn.rollback()
             raise

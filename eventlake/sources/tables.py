@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from eventlake.session import run_dir
+
 
 def table_path(root: str, name: str, suffix: str = ".parquet") -> str:
     return f"{root.rstrip('/')}/{name}{suffix}"
@@ -31,3 +33,10 @@ def stream_table(spark: SparkSession, path: str, schema: StructType, fmt: str =
     for key, val in options.items():
         reader = reader.option(key, str(val))
     return reader.load(path)
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a new table under the shared run folder and return the table's rows."""
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

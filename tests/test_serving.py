@@ -5,7 +5,7 @@ import pytest
 from eventlake.operators.serving import CATEGORY_KEYS, serving_rows
 from eventlake.plans.loads import KeyViolation, full_refresh, incremental_load
 from eventlake.schemas import SERVING_CATEGORY_SCHEMA
-from eventlake.sources.serving import FolderStore
+from eventlake.sources.serving import FolderStore, JdbcStore
 
 M = [dt.datetime(2026, 1, 1, 0, i) for i in range(4)]
 GOLD = [((M[0], M[1]), "books", 2), ((M[0], M[1]), "toys", 1), ((M[1], M[2]), "books", 5), ((M[2], M[3]), "toys", 3)]
@@ -20,9 +20,9 @@ def store_with(spark, tmp_path, rows):
     store = FolderStore(spark, str(tmp_path / "serving"))
     store.create("category_metrics", SERVING_CATEGORY_SCHEMA)
     if rows:
-        version, _ = store.current("category_metrics")
+        seen = store.current("category_metrics")
         part = store.stage("category_metrics", serving_rows(spark.createDataFrame(rows, GOLD_DDL)))
-        store.publish("category_metrics", part, replace=True, expected_version=version)
+        store.publish("category_metrics", part, replace=True, seen=seen)
     return store
 
 
@@ -68,22 +68,22 @@ def test_racing_loads_cannot_both_commit(spark, tmp_path):
     from eventlake.sources.serving import LoadConflict
 
     store = store_with(spark, tmp_path, [])
-    version, _ = store.current("category_metrics")
+    seen = store.current("category_metrics")
     a = store.stage("category_metrics", gold_rows(spark))
     b = store.stage("category_metrics", gold_rows(spark))
-    store.publish("category_metrics", a, replace=True, expected_version=version)
+    store.publish("category_metrics", a, replace=True, seen=seen)
     with pytest.raises(LoadConflict):
-        store.publish("category_metrics", b, replace=True, expected_version=version)
+        store.publish("category_metrics", b, replace=True, seen=seen)
     assert len(content(store)) == 4
 
 
-def test_compaction_keeps_rows(spark, tmp_path):
+def test_refresh_leaves_one_folder(spark, tmp_path):
     store = store_with(spark, tmp_path, GOLD[:2])
     incremental_load(store, "category_metrics", gold_rows(spark), CATEGORY_KEYS)
     before = content(store)
-    assert len(store.current("category_metrics")[1]["parts"]) == 2
-    store.compact("category_metrics", files=1)
-    assert len(store.current("category_metrics")[1]["parts"]) == 1
+    assert store.current("category_metrics").count("part-") == 2
+    full_refresh(store, "category_metrics", gold_rows(spark), CATEGORY_KEYS)
+    assert store.current("category_metrics").count("part-") == 1
     assert content(store) == before
 
 
@@ -104,11 +104,79 @@ def test_mark_does_not_depend_on_the_local_time_zone(spark, monkeypatch, zone):
         time.tzset()
 
 
-def test_half_written_version_is_not_read(spark, tmp_path):
-    store = store_with(spark, tmp_path, GOLD)
-    before = content(store)
-    (tmp_path / "serving/category_metrics/_versions/.draft").write_text("")
+def test_readers_see_the_table_before_or_after_a_load(spark, tmp_path):
+    store = store_with(spark, tmp_path, GOLD[:2])
+    before, opened = content(store), store.read("category_metrics")
+    seen = store.current("category_metrics")
+    part = store.stage("category_metrics", gold_rows(spark))
     assert content(store) == before
+    store.publish("category_metrics", part, replace=True, seen=seen)
+    assert len(content(store)) == 4
+    assert opened.count() == 2
+
+
+class RecordedDatabase(JdbcStore):
+    """Stands in for a database: tables are DataFrames, and the connection only records what it is told."""
+
+    def __init__(self, spark, rows, fails=False):
+        super().__init__(spark, "jdbc:none", {})
+        self.tables, self.told, self.fails = {"category_metrics": rows}, [], fails
+
+    def read(self, table):
+        return self.tables[table]
+
+    def stage(self, table, rows):
+        self.tables["staging"] = rows
+        return "staging"
+
+    def connect(self):
+        return self
+
+    def createStatement(self):
+        return self
+
+    def execute(self, sql):
+        self.told.append(sql.split()[0])
+
+    def executeUpdate(self, sql):
+        if self.fails and sql.startswith("INSERT"):
+            raise OSError("connection lost")
+        self.told.append(sql.split()[0])
+
+    def executeQuery(self, sql):
+        return self
+
+    def next(self):
+        return True
+
+    def getLong(self, position):
+        return self.tables["category_metrics"].count()
+
+    def setAutoCommit(self, on):
+        assert not on
+
+    def commit(self):
+        self.told.append("commit")
+
+    def rollback(self):
+        self.told.append("rollback")
+
+    def close(self):
+        self.told.append("close")
+
+
+def test_database_loads_run_in_one_transaction(spark):
+    loaded = gold_rows(spark, GOLD[:2])
+    store = RecordedDatabase(spark, loaded)
+    assert incremental_load(store, "category_metrics", gold_rows(spark), CATEGORY_KEYS).rows_loaded == 2
+    assert store.told == ["LOCK", "INSERT", "DROP", "commit", "close"]
+    store = RecordedDatabase(spark, loaded)
+    assert full_refresh(store, "category_metrics", gold_rows(spark), CATEGORY_KEYS).rows_loaded == 4
+    assert store.told == ["LOCK", "DELETE", "INSERT", "DROP", "commit", "close"]
+    store = RecordedDatabase(spark, loaded, fails=True)
+    with pytest.raises(OSError):
+        full_refresh(store, "category_metrics", gold_rows(spark), CATEGORY_KEYS)
+    assert store.told == ["LOCK", "DELETE", "rollback", "close"]
 
 
 def test_shares_without_events_are_zero(spark):

@@ -109,3 +109,13 @@ def test_encoded_records_and_decoded_structs_agree(spark, root):
     structs = {(r["partition"], r["offset"]): tuple(r["event"]) for r in steps.decode_avro_events(spark, root).collect()}
     flat = {(r["partition"], r["offset"]): tuple(r[4:]) for r in steps.flatten_event(spark, root).collect()}
     assert structs == flat
+
+
+def test_records_decode_among_very_many_schemas(spark, root):
+    registry = spark.read.parquet(os.path.join(root, "schema_versions.parquet"))
+    first = registry.where("schema_id = 1").select("schema_id", "subject", "schema_json")
+    copies = first.selectExpr("explode(sequence(10, 12010)) as schema_id", "subject", "schema_json")
+    many = registry.select("schema_id", "subject", "schema_json").unionByName(copies)
+    records = spark.read.parquet(os.path.join(root, "topic_records.parquet"))
+    decoded = topic.decode_with_registry(records, many)
+    assert decoded.where("decoded").count() == topic.decode_with_registry(records, registry).where("decoded").count()
