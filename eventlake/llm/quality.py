@@ -25,40 +25,59 @@ START, OTHER = 0, 1
 
 
 class CharacterModel:
-    """Log-probabilities of runs of ``ORDER`` symbols, kept as the runs seen and built in full where they are used."""
+    """Log-probabilities of runs of up to ``ORDER`` symbols, and what their contexts leave to shorter runs.
+
+    Both are kept as sorted lists of what was seen, so a worker holds a few megabytes, not a table of all runs.
+    """
 
     def __init__(self, alphabet: list[int], seen: list[tuple[np.ndarray, np.ndarray]], backoff: list[tuple[np.ndarray, np.ndarray]]):
-        self.alphabet, self.seen, self.backoff = alphabet, seen, backoff
-        self._table = self._symbols = None
-
-    def __getstate__(self):
-        return self.__dict__ | {"_table": None, "_symbols": None}
-
-    def _build(self) -> None:
-        self._symbols = np.full(0x110000, OTHER, np.int32)
-        self._symbols[self.alphabet] = np.arange(2, 2 + len(self.alphabet))
-        table = np.full((1, SYMBOLS), 1 / SYMBOLS, np.float32)
-        for n, ((runs, p), (contexts, share)) in enumerate(zip(self.seen, self.backoff)):
-            left = np.ones(SYMBOLS**n, np.float32)
-            left[contexts] = share
-            # contexts that differ in their first symbol alone back off to the same shorter one
-            table = (left.reshape(-1, len(table), 1) * table).reshape(-1)
-            table[runs] = p
-            table = table.reshape(-1, SYMBOLS)
-        table = table.reshape(-1)
-        self._table = np.log(table, out=table)
+        self.alphabet = alphabet
+        self.seen, self.backoff = [_sorted_logs(*x) for x in seen], [_sorted_logs(*x) for x in backoff]
+
+    def log_probabilities(self, runs: np.ndarray) -> np.ndarray:
+        """Of the last symbol of each run after the others."""
+        out, open_ = np.zeros(len(runs)), np.arange(len(runs))
+        for n in range(ORDER, 0, -1):
+            found, logs = _look_up(runs, *self.seen[n - 1])
+            out[open_[found]] += logs
+            open_, runs = open_[~found], runs[~found]
+            found, logs = _look_up(runs // SYMBOLS, *self.backoff[n - 1])
+            out[open_[found]] += logs
+            runs = runs % SYMBOLS ** (n - 1)
+        out[open_] -= np.log(SYMBOLS)
+        return out
 
     def perplexity(self, texts: pd.Series) -> np.ndarray:
         """Per character; NaN for texts without characters."""
-        if self._table is None:
-            self._build()
+        symbols = symbols_of(self.alphabet)
         out = np.full(len(texts), np.nan)
         for i, text in enumerate(texts):
             if isinstance(text, str) and text:
-                out[i] = np.exp(-self._table[runs_of(text, self._symbols)].mean(dtype=np.float64))
+                out[i] = np.exp(-self.log_probabilities(runs_of(text, symbols)).mean())
         return out
 
 
+def _sorted_logs(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(keys)
+    return keys[order].astype(np.int32), np.log(values[order])
+
+
+def _look_up(wanted: np.ndarray, keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``wanted`` are among the sorted ``keys``, and the values of those."""
+    if not len(keys):
+        return np.zeros(len(wanted), bool), values
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    found = keys[at] == wanted
+    return found, values[at[found]]
+
+
+def symbols_of(alphabet: list[int]) -> np.ndarray:
+    """The symbol of each code point."""
+    symbols = np.full(0x110000, OTHER, np.int32)
+    symbols[alphabet] = np.arange(2, 2 + len(alphabet))
+    return symbols
+
+
 def _codes(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
 
@@ -88,8 +107,7 @@ def _alphabet(texts: DataFrame) -> list[int]:
 
 def _count_runs(texts: DataFrame, alphabet: list[int]) -> DataFrame:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        symbols = np.full(0x110000, OTHER, np.int32)
-        symbols[alphabet] = np.arange(2, 2 + len(alphabet))
+        symbols = symbols_of(alphabet)
         n = np.zeros(SYMBOLS**ORDER, np.int32)
         for batch in batches:
             for text in batch["text"]:
@@ -126,8 +144,8 @@ def fit(texts: DataFrame) -> CharacterModel:
         lower = joined.join(shorter, "shorter") if shorter is not None else joined.withColumn("p_shorter", F.lit(1 / SYMBOLS))
         p = saved(lower.select("run", ((F.col("n") - F.col("off")) / F.col("total") + F.col("share") * F.col("p_shorter")).alias("p")), "quality-model")
         shorter = p.select(F.col("run").alias("shorter"), F.col("p").alias("p_shorter"))
-        seen.append(_columns(p, np.float32))
-        backoff.append(_columns(contexts.select("context", "share"), np.float32))
+        seen.append(_columns(p, np.float64))
+        backoff.append(_columns(contexts.select("context", "share"), np.float64))
     return CharacterModel(alphabet, seen, backoff)
 
 
