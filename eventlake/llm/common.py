@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.session import run_dir
@@ -31,6 +31,13 @@ def uniform(*cols: Column | str) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(*cols), 12).cast("double") + 0.5) / float(1 << 52)
 
 
+def small_batches(spark: SparkSession, rows: int = 2_000) -> None:
+    """Send Python workers at most ``rows`` whole texts at a time, for the rest of the session; a smaller setting stays."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    now = int(spark.conf.get(name))  # 0 or less means no limit
+    spark.conf.set(name, min(rows, now) if now > 0 else rows)
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the cluster's shared folder and read it back, so later steps never recompute it."""
     path = run_dir(df.sparkSession, name)

@@ -17,12 +17,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.llm.common import saved, small_side
+from eventlake.llm.common import saved, small_batches, small_side
 
 ORDER = 4
 SYMBOLS = 64
 START, OTHER = 0, 1
 
+#: Characters looked up at once; working arrays take about 60 bytes for each.
+PIECE = 1 << 18
+
 
 class CharacterModel:
     """Log-probabilities of runs of up to ``ORDER`` symbols, and what their contexts leave to shorter runs.
@@ -53,7 +56,9 @@ class CharacterModel:
         out = np.full(len(texts), np.nan)
         for i, text in enumerate(texts):
             if isinstance(text, str) and text:
-                out[i] = np.exp(-self.log_probabilities(runs_of(text, symbols)).mean())
+                runs = runs_of(text, symbols)
+                total = sum(self.log_probabilities(runs[at : at + PIECE]).sum() for at in range(0, len(runs), PIECE))
+                out[i] = np.exp(-total / len(runs))
         return out
 
 
@@ -189,6 +194,7 @@ def judge(docs: DataFrame, labels: DataFrame, quantile: float = 0.995, least: in
     Without any trusted text nothing can be judged, and every text with characters is accepted. Repeated rows are
     judged alike; an empty table gives no rows.
     """
+    small_batches(docs.sparkSession)
     trusted = saved(trusted_documents(docs, labels, limit), "quality-trusted")
     perplexity = scorer(docs, fit(trusted))
     limits, overall = _thresholds(saved(trusted.select("lang", perplexity("text").alias("perplexity")).filter("NOT isnan(perplexity)"), "quality-scores"), quantile, least)

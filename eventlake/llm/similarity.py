@@ -25,20 +25,39 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.llm.arrays import chunks, shingle_sets
-from eventlake.llm.common import saved, small_side
+from eventlake.llm.common import saved, small_batches, small_side
 
 #: Frequent shingles whose order is sent to every executor: 8 bytes each.
 FREQUENT_SHINGLES = 1_000_000
 
 
+#: Shingles held in a task while it counts them: 8 bytes each.
+COUNTED_TOGETHER = 5_000_000
+
+
+def _repeated(sets: list[np.ndarray]) -> Iterator[pd.DataFrame]:
+    """``shingle, n`` of shingles in more than two of the sorted ``sets``; an eighth of the hash range is sorted at a time."""
+    edges = np.arange(1, 8, dtype=np.uint64) << np.uint64(61)
+    cuts = [np.concatenate(([0], np.searchsorted(s, edges), [len(s)])) for s in sets]
+    for i in range(8 if sets else 0):
+        found, n = np.unique(np.concatenate([s[c[i] : c[i + 1]] for s, c in zip(sets, cuts)]), return_counts=True)
+        yield pd.DataFrame({"shingle": found[n > 2].view(np.int64), "n": n[n > 2]})
+
+
 def _common_shingles(docs: DataFrame, words: int) -> np.ndarray:
     """Shingles that several documents of one task share, the most frequent last."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, size = [], 0
         for batch in batches:
-            sets = [s for _, texts in chunks(batch["text"]) for s in shingle_sets(texts, words)]
-            found, n = np.unique(np.concatenate(sets), return_counts=True) if sets else (np.zeros(0, np.uint64), np.zeros(0, int))
-            yield pd.DataFrame({"shingle": found[n > 2].view(np.int64), "n": n[n > 2]})
+            for _, texts in chunks(batch["text"]):
+                for s in shingle_sets(texts, words):
+                    held.append(s)
+                    size += len(s) + 16  # an array takes about as much as 16 shingles more
+                if size >= COUNTED_TOGETHER:
+                    yield from _repeated(held)
+                    held, size = [], 0
+        yield from _repeated(held)
 
     counts = docs.select("text").mapInPandas(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     top = counts.orderBy(F.desc("n"), "shingle").limit(FREQUENT_SHINGLES).toArrow().to_pandas()
@@ -133,6 +152,7 @@ def link_documents(docs: DataFrame, words: int = 5, similarity: int = 80) -> Dat
     smallest ``doc_id`` that links lead to, the document's own included. A NULL or empty text has no shingles, links
     with nothing and has a NULL ``class``. Repeated rows keep their rows and share a class. An empty table gives no rows.
     """
+    small_batches(docs.sparkSession)
     docs = docs.select("doc_id", "text")
     rows = saved(_prefixes(docs, _common_shingles(docs, words), words, similarity), "similar-prefixes")
     filled = rows.filter("n > 0")
