@@ -1,11 +1,11 @@
 """Log-probabilities of documents under a log-bilinear language model.
 
-The model predicts each word from the two before it. Words outside the ``KNOWN`` most frequent ones share a symbol;
-within it, a word's share follows its count. Vectors are trained in NumPy by noise-contrastive estimation: every
-task trains on its own part of the corpus from the same start, and the results are averaged.
+The model predicts each word from the two before it. The probability of a word is a product of choices on the way to it
+through a Huffman tree, so it needs no sum over all words, and a larger vocabulary costs little. Tasks train on every
+word of their own part of the corpus from the same start. Each vector is then averaged over the tasks that used it.
 
-The score of next word ``w`` after ``a, b`` is ``first[a, w] + second[b, w]``. So one matrix product of the
-exponentials gives the normalising sum for every context, and scoring a text takes three look-ups per word.
+The number of words with vectors of their own grows with the square root of the corpus. All rarer words are dealt over
+groups by their hash. A group has vectors like a word, and a word's share of its group follows its count.
 
 Counts of all words stay in a table. The most frequent ones go to every executor; the other words of each document
 are joined with the table.
@@ -13,6 +13,7 @@ are joined with the table.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,11 +25,18 @@ from pyspark.sql import functions as F
 from eventlake.llm.arrays import chunks, word_hashes
 from eventlake.llm.common import saved
 
-KNOWN = 1023
 FREQUENT_WORDS = 200_000
 END = np.uint64(0)
+
+#: Numbers per vector; the last one of a context is always 1, so that of a choice is its bias.
 WIDTH = 16
 
+#: Tokens trained or scored at once.
+STEP = 1024
+
+#: Vectors per row of a table of models.
+PIECE = 8192
+
 
 def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes of the texts, each followed by the end token; and the place of each end."""
@@ -48,22 +56,34 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInPandas(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def known_words(tokens: int, types: int) -> tuple[int, int]:
+    """How many words have vectors of their own, and how many groups (a power of two) the others share."""
+    known = min(types, 16 * math.isqrt(tokens))
+    return known, 1 << max(known // 16, 1).bit_length() if types > known else 1
+
+
 class Vocabulary:
-    """Hashes and counts of frequent words, sorted by hash, with the symbol of each (``KNOWN`` for all but the first)."""
+    """Hashes and counts of frequent words, sorted by hash, with the symbol of each.
+
+    The ``known`` most frequent have the first symbols. ``groups`` has the count of all other words in each group.
+    """
 
-    def __init__(self, words: np.ndarray, counts: np.ndarray):
+    def __init__(self, words: np.ndarray, counts: np.ndarray, known: int, groups: np.ndarray):
         order = np.argsort(words)
-        self.words, self.counts = words[order], counts[order]
-        self.symbols = np.minimum(order, KNOWN).astype(np.int32)
-        self.frequency = np.bincount(self.symbols, self.counts, KNOWN + 1)
+        self.words, self.counts, self.known, self.last = words[order], counts[order], known, np.uint64(len(groups) - 1)
+        self.symbols = np.where(order < known, order, self._group(self.words)).astype(np.int32)
+        self.frequency = np.concatenate((counts[:known], groups))
+
+    def _group(self, words: np.ndarray) -> np.ndarray:
+        return self.known + (words & self.last).astype(np.int64)
 
     def look_up(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Symbol and count of each word; count 0 for those not held here."""
         if not len(self.words):
-            return np.full(len(words), KNOWN, np.int32), np.zeros(len(words), np.int64)
+            return self._group(words).astype(np.int32), np.zeros(len(words), np.int64)
         at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
         held = self.words[at] == words
-        return np.where(held, self.symbols[at], KNOWN), np.where(held, self.counts[at], 0)
+        return np.where(held, self.symbols[at], self._group(words)).astype(np.int32), np.where(held, self.counts[at], 0)
 
 
 def _contexts(symbols: np.ndarray, ends: np.ndarray, end_symbol: int) -> tuple[np.ndarray, np.ndarray]:
@@ -75,79 +95,140 @@ def _contexts(symbols: np.ndarray, ends: np.ndarray, end_symbol: int) -> tuple[n
     return two, one
 
 
+class Tree:
+    """A Huffman tree over symbols: the choices on the way to each, and the side (1 or -1) taken at each choice."""
+
+    def __init__(self, frequency: np.ndarray):
+        n = len(frequency)
+        order = np.argsort(frequency, kind="stable")
+        weight = (frequency[order] + 1).tolist()
+        above, side = np.zeros(2 * n - 1, np.int64), np.ones(2 * n - 1, np.float32)
+        leaf, inner, bias = 0, n, np.zeros(n, np.float32)
+        for new in range(n, 2 * n - 1):
+            pair = []
+            for _ in range(2):
+                if leaf < n and (inner >= new or weight[leaf] <= weight[inner]):
+                    pair.append(leaf)
+                    leaf += 1
+                else:
+                    pair.append(inner)
+                    inner += 1
+            above[pair], side[pair[0]] = new, -1
+            weight.append(weight[pair[0]] + weight[pair[1]])
+            bias[new - n] = math.log(weight[pair[1]] / weight[pair[0]])
+        self.bias = bias
+        steps, at, symbols = [], np.arange(n), order
+        while (below := at < 2 * n - 2).any():
+            at, symbols = at[below], symbols[below]
+            steps.append((symbols, above[at] - n, side[at]))
+            at = above[at]
+        self.length = np.bincount(np.concatenate([s[0] for s in steps]), minlength=n) if steps else np.zeros(n, np.int64)
+        self.start = np.cumsum(self.length) - self.length
+        self.choice, self.side = np.zeros(self.length.sum(), np.int32), np.zeros(self.length.sum(), np.float32)
+        for depth, (symbols, choice, side) in enumerate(steps):
+            self.choice[self.start[symbols] + depth], self.side[self.start[symbols] + depth] = choice, side
+
+    def ways(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Choices and sides for all ``symbols`` in a row, the place in ``symbols`` of each, and where each way begins."""
+        n = self.length[symbols]
+        first = np.cumsum(n) - n
+        at = np.repeat(self.start[symbols] - first, n) + np.arange(n.sum())
+        return self.choice[at], self.side[at], np.repeat(np.arange(len(symbols)), n), first
+
+
 class Bilinear:
-    """Word vectors: contexts two and one words back, the predicted word, and its bias."""
-
-    def __init__(self, frequency: np.ndarray, seed: int = 0):
-        rng = np.random.default_rng(seed)
-        self.noise = (frequency + 1) / (frequency + 1).sum()
-        self.far, self.near, self.next = (rng.normal(0, 0.05, (len(frequency), WIDTH)) for _ in range(3))
-        self.bias = np.log(self.noise)
-
-    def parameters(self) -> np.ndarray:
-        return np.concatenate([self.far.ravel(), self.near.ravel(), self.next.ravel(), self.bias])
-
-    def load(self, values: np.ndarray) -> Bilinear:
-        n = len(self.bias)
-        parts = np.split(values, [n * WIDTH, 2 * n * WIDTH, 3 * n * WIDTH])
-        self.far, self.near, self.next = (p.reshape(n, WIDTH).copy() for p in parts[:3])
-        self.bias = parts[3].copy()
-        return self
-
-    def train(self, far: np.ndarray, near: np.ndarray, word: np.ndarray, rng: np.random.Generator, noise: int = 64, rate: float = 0.05) -> None:
-        """One pass of noise-contrastive estimation; each batch of tokens shares its noise words."""
-        for at in range(0, len(word), 1024):
-            f, c, w = far[at : at + 1024], near[at : at + 1024], word[at : at + 1024]
-            drawn = np.minimum(np.searchsorted(np.cumsum(self.noise), rng.random(noise)), len(self.bias) - 1)
-            context = self.far[f] + self.near[c]
-            true = (context * self.next[w]).sum(1) + self.bias[w] - np.log(noise * self.noise[w])
-            false = context @ self.next[drawn].T + self.bias[drawn] - np.log(noise * self.noise[drawn])
-            up, down = 1 / (1 + np.exp(true)), -1 / (1 + np.exp(-false))
-            pull = up[:, None] * self.next[w] + down @ self.next[drawn]
-            step = rate / np.sqrt(len(w))
-            np.add.at(self.next, w, step * up[:, None] * context)
-            np.add.at(self.next, drawn, step * down.T @ context)
-            np.add.at(self.bias, w, step * up)
-            np.add.at(self.bias, drawn, step * down.sum(0))
-            np.add.at(self.far, f, step * pull)
-            np.add.at(self.near, c, step * pull)
-
-    def tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Scores after each far and each near symbol, and the log of the normalising sum for each pair of them."""
-        first, second = self.far @ self.next.T + self.bias, self.near @ self.next.T
-        return first.astype(np.float32), second.astype(np.float32), np.log(np.exp(first) @ np.exp(second).T).astype(np.float32)
-
-
-def _train(texts: DataFrame, vocabulary: Vocabulary, every: int) -> Bilinear:
-    """Average of the models that tasks train on every ``every``-th token of their texts."""
-    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
-    columns = "trainer long, tokens double, model array<double>"
+    """Vectors of the contexts two words and one word back, and of the choices in the tree, one below the other."""
+
+    def __init__(self, tree: Tree, seed: int = 0):
+        self.tree, self.n = tree, len(tree.length)
+        self.vectors = np.random.default_rng(seed).normal(0, 0.1, (3 * self.n, WIDTH)).astype(np.float32)
+        self.vectors[2 * self.n :, -1] = tree.bias
+        self.used = np.zeros(3 * self.n)
+
+    def _context(self, far: np.ndarray, near: np.ndarray) -> np.ndarray:
+        context = self.vectors.take(far, 0) + self.vectors.take(self.n + near, 0)
+        context[:, -1] = 1
+        return context
+
+    def _add(self, rows: np.ndarray, change: np.ndarray, rate: float) -> None:
+        before = self.used[rows]
+        np.add.at(self.used, rows, 1.0)
+        now = self.used[rows]
+        change *= (rate / (np.sqrt(now) + rate * (now - before))).astype(np.float32)[:, None]  # at most the mean change in all
+        np.add.at(self.vectors.reshape(-1), (rows[:, None] * WIDTH + np.arange(WIDTH)).ravel(), change.ravel())
+
+    def train(self, far: np.ndarray, near: np.ndarray, word: np.ndarray, rate: float = 0.3) -> None:
+        """One pass of gradient steps over all tokens; vectors used often move less and less."""
+        if self.n == 1:
+            return
+        for at in range(0, len(word), STEP):
+            f, c = far[at : at + STEP], near[at : at + STEP]
+            choice, side, token, first = self.tree.ways(word[at : at + STEP])
+            context = self._context(f, c).take(token, 0)
+            rows = 2 * self.n + choice.astype(np.int64)
+            chosen = self.vectors.take(rows, 0)
+            z = np.minimum(side * np.einsum("ij,ij->i", context, chosen), 80)
+            pull = (side / (1 + np.exp(z)))[:, None]
+            back = np.add.reduceat(pull * chosen, first)
+            back[:, -1] = 0
+            self._add(rows, pull * context, rate)
+            self._add(np.concatenate((f, self.n + c)), np.concatenate((back, back)), rate)
+
+    def log_probabilities(self, far: np.ndarray, near: np.ndarray, word: np.ndarray) -> np.ndarray:
+        out = np.zeros(len(word))
+        for at in range(0, len(word) if self.n > 1 else 0, STEP):
+            choice, side, token, first = self.tree.ways(word[at : at + STEP])
+            context = self._context(far[at : at + STEP], near[at : at + STEP]).take(token, 0)
+            z = side * np.einsum("ij,ij->i", context, self.vectors.take(2 * self.n + choice, 0))
+            out[at : at + STEP] = np.add.reduceat(np.minimum(z, 0) - np.log(1 + np.exp(-np.abs(z))), first)
+        return out
+
+
+def _pieces(trainer: int, rows: np.ndarray, used: np.ndarray, vectors: np.ndarray) -> Iterator[pd.DataFrame]:
+    """Sorted ``rows`` of a model, ``PIECE`` neighbours at most in each row of the table."""
+    cuts = np.flatnonzero(np.diff(rows // PIECE)) + 1
+    for r, u, v in zip(np.split(rows, cuts), np.split(used, cuts), np.split(vectors, cuts)):
+        if len(r):
+            yield pd.DataFrame({"piece": [r[0] // PIECE], "trainer": [trainer], "rows": [r.astype(np.int64).tobytes()], "used": [u.astype(np.float64).tobytes()], "vectors": [v.astype(np.float32).tobytes()]})
+
+
+def _average(models: pd.DataFrame) -> pd.DataFrame:
+    """One piece of several models as one: each vector is the mean by how often each model used it."""
+    piece = int(models["piece"].iloc[0])
+    used, total = np.zeros(PIECE), np.zeros((PIECE, WIDTH))
+    for r, u, v in zip(models["rows"], models["used"], models["vectors"]):
+        at, times = np.frombuffer(r, np.int64) - piece * PIECE, np.frombuffer(u)
+        used[at] += times
+        total[at] += times[:, None] * np.frombuffer(v, np.float32).reshape(-1, WIDTH)
+    at = np.flatnonzero(used)
+    return next(_pieces(int(models["trainer"].iloc[0]) // 64, at + piece * PIECE, used[at], total[at] / used[at, None]))
+
+
+def _train(texts: DataFrame, vocabulary: Vocabulary) -> Bilinear:
+    """Average of the models that tasks train on all tokens of their texts."""
+    tree = Tree(vocabulary.frequency)
+    shared = texts.sparkSession.sparkContext.broadcast((vocabulary, tree))
+    columns = "piece long, trainer long, rows binary, used binary, vectors binary"
 
     def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, rng, tokens = shared.value, np.random.default_rng(TaskContext.get().partitionId()), 0
-        model = Bilinear(known.frequency)
+        known, tree = shared.value
+        model = Bilinear(tree)
         end = int(known.look_up(np.array([END]))[0][0])
         for batch in batches:
             for _, part in chunks(batch["text"]):
                 words, ends = _tokens(part)
                 symbols = known.look_up(words)[0]
-                picked = slice(int(rng.integers(every)), None, every)
-                far, near = _contexts(symbols, ends, end)
-                model.train(far[picked], near[picked], symbols[picked], rng)
-                tokens += len(words)
-        if tokens:
-            yield pd.DataFrame({"trainer": [TaskContext.get().partitionId()], "tokens": [float(tokens)], "model": [model.parameters()]})
-
-    def average(models: pd.DataFrame) -> pd.DataFrame:
-        mean = np.average(np.stack(models["model"]), axis=0, weights=models["tokens"])
-        return pd.DataFrame({"trainer": [models["trainer"].iloc[0] // 64], "tokens": [models["tokens"].sum()], "model": [mean]})
+                model.train(*_contexts(symbols, ends, end), symbols)
+        rows = np.flatnonzero(model.used)
+        yield from _pieces(TaskContext.get().partitionId(), rows, model.used[rows], model.vectors[rows])
 
     models = saved(texts.select("text").mapInPandas(train, columns), "neural-models")
-    while models.count() > 1:  # 64 at a time, so no task holds many
-        models = saved(models.groupBy(F.floor(F.col("trainer") / 64)).applyInPandas(average, columns), "neural-models")
-    trained = models.first()
-    model = Bilinear(vocabulary.frequency)
-    return model.load(np.array(trained["model"])) if trained else model
+    while (models.agg(F.max("trainer")).first()[0] or 0) > 0:  # 64 at a time, so no task holds many
+        models = saved(models.groupBy("piece", F.floor(F.col("trainer") / 64)).applyInPandas(_average, columns), "neural-models")
+    model = Bilinear(tree)
+    for row in models.select("rows", "vectors").toLocalIterator():
+        model.vectors[np.frombuffer(row["rows"], np.int64)] = np.frombuffer(row["vectors"], np.float32).reshape(-1, WIDTH)
+    return model
 
 
 def held_out(doc_id: Column) -> Column:
@@ -155,7 +236,7 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 7 == 2, F.lit(False))
 
 
-def score_documents(docs: DataFrame, every: int = 16) -> DataFrame:
+def score_documents(docs: DataFrame) -> DataFrame:
     """Log10 probability of each whole text under the neural model (``score``) and under smoothed counts (``base_score``).
 
     Returns ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score``. Held-out documents are scored but
@@ -166,31 +247,35 @@ def score_documents(docs: DataFrame, every: int = 16) -> DataFrame:
     training = docs.filter("NOT held_out")
     counts = saved(count_words(training), "neural-counts")
     total, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow().to_pandas()
-    vocabulary = Vocabulary(top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64))
-    known = vocabulary.frequency[:KNOWN].sum()
+    known, groups = known_words(total, types)
+    top = counts.orderBy(F.desc("n"), "word").limit(max(FREQUENT_WORDS, known)).toArrow().to_pandas()
+    words, n = top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
+    sums = counts.groupBy(F.col("word").bitwiseAND(F.lit(groups - 1)).alias("of")).agg(F.sum("n").alias("n"), F.count("*").alias("types")).toArrow().to_pandas()
+    own = (words[:known] & np.uint64(groups - 1)).astype(np.int64)
+    group_words = np.bincount(sums["of"], sums["n"], groups) - np.bincount(own, n[:known], groups)
+    group_types = np.bincount(sums["of"], sums["types"], groups) - np.bincount(own, minlength=groups)
+    vocabulary = Vocabulary(words, n, known, group_words)
     base_log = np.log10(total + types + 1)
-    other_log = np.log10(total - known + max(types - KNOWN, 0) + 1)  # one part stays for words never seen
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, _train(training, vocabulary, every)))
+    group_log = np.log10(group_words + group_types + 1)  # one part stays for words never seen
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, _train(training, vocabulary)))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         vocabulary, model = shared.value
-        first, second, norm = model.tables()
         end = int(vocabulary.look_up(np.array([END]))[0][0])
         for batch in batches:
             for at, part in chunks(batch["text"]):
                 words, ends = _tokens(part)
                 symbols, n = vocabulary.look_up(words)
                 far, near = _contexts(symbols, ends, end)
-                neural = (first[far, symbols] + second[near, symbols] - norm[far, near]).astype(np.float64) / np.log(10)
+                neural = model.log_probabilities(far, near, symbols) / np.log(10)
                 seen = np.log10(n + 1)
-                other = symbols == KNOWN
+                group = symbols - known
                 starts = np.concatenate(([0], ends[:-1] + 1))
                 rows = batch.iloc[at : at + len(part)][["doc_id", "held_out", "row_key"]].copy()
                 rows["n_tokens"] = np.diff(np.append(starts, len(words)))
                 rows["n_known"] = np.add.reduceat((n > 0).astype(np.int64), starts)
                 rows["base_score"] = np.add.reduceat(seen - base_log, starts)
-                rows["score"] = np.add.reduceat(neural + np.where(other, seen - other_log, 0), starts)
+                rows["score"] = np.add.reduceat(neural + np.where(group >= 0, seen - group_log[np.maximum(group, 0)], 0), starts)
                 missing = np.flatnonzero(n == 0)
                 cuts = np.searchsorted(missing, starts[1:])
                 rows["rare"] = np.split(words[missing].view(np.int64), cuts)
@@ -200,7 +285,7 @@ def score_documents(docs: DataFrame, every: int = 16) -> DataFrame:
     keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
     columns = f"doc_id {kind}, held_out boolean, row_key long, n_tokens long, n_known long, base_score double, score double, rare array<long>"
     rows = saved(keyed.mapInPandas(score, columns), "neural-scores")
-    if types > FREQUENT_WORDS:
+    if types > len(words):
         rare = rows.filter(F.size("rare") > 0).dropDuplicates(["row_key"]).select("row_key", F.explode("rare").alias("word"))
         found = rare.join(counts, "word").groupBy("row_key").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("gain"))
         rows = rows.join(found, "row_key", "left")

@@ -6,6 +6,7 @@ import io
 import random
 import re
 import zipfile
+import zlib
 
 import numpy as np
 import pytest
@@ -139,9 +140,28 @@ def test_quality_and_likelihood(spark, docs, none):
 
 
 def test_neural_model_is_normalised():
-    first, second, norm = neural.Bilinear(np.arange(1, 20.0)).tables()
+    model = neural.Bilinear(neural.Tree(np.arange(1, 20.0)))
+    words = np.arange(19)
     for a, b in ((0, 0), (3, 7)):
-        assert np.exp(first[a] + second[b] - norm[a, b]).sum() == pytest.approx(1, abs=1e-4)
+        assert np.exp(model.log_probabilities(np.full(19, a), np.full(19, b), words)).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_neural_model_learns_rare_words_from_their_context(spark):
+    """Each of 2,000 rare words is followed by one of two words, and only its own vector can tell by which."""
+    rng = random.Random(1)
+    pairs = [f"k{i} {'left' if i % 2 else 'right'}" for i in range(2000)]
+    texts = [" ".join(rng.sample(pairs, 2000)) for _ in range(30)]
+    tests = [" ".join(pairs), " ".join(p.replace("left", "x").replace("right", "left").replace("x", "right") for p in pairs)]
+    ids = [i for i in range(999) if zlib.crc32(str(i).encode()) % 7 != 2][:30] + [i for i in range(999) if zlib.crc32(str(i).encode()) % 7 == 2][:2]
+    got = {r.doc_id: r for r in neural.score_documents(spark.createDataFrame(list(zip(ids, texts + tests)), "doc_id long, text string").coalesce(2)).collect()}
+    right, wrong = got[ids[30]], got[ids[31]]
+    assert right.held_out and wrong.held_out and right.base_score == pytest.approx(wrong.base_score)
+    assert right.score > wrong.score + 200
+
+
+def test_words_with_vectors_grow_with_the_corpus():
+    assert neural.known_words(100, 50) == (50, 1)
+    assert neural.known_words(10**6, 10**6)[0] * 9 < neural.known_words(10**8, 10**7)[0]
 
 
 def test_neighbours_reach_the_promised_recall(spark):
