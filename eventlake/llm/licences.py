@@ -1,23 +1,32 @@
-"""Find licence notices in documents by conditional compression.
+"""Find licence notices in documents by their words and by conditional compression.
 
-A line that mentions rights or licences is compressed on its own, and again with each template as a dictionary. The
-template that saves the most bytes is the best guess. The guess is then confirmed or rejected by comparing the words:
-a notice counts if it has nearly all words of the template and every one that holds a digit, such as a version.
+Around each mention of rights or licences, the words of the text are compared with each template, across line breaks:
+a notice counts if it has nearly all words of the template, few others, and every word that holds a digit, such as a
+version. Where several templates fit the same words, the closest one wins; among equals, the one that saves the most
+bytes when the notice is compressed with the template as a dictionary.
 """
 
 from __future__ import annotations
 
 import difflib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pandas as pd
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Usual short notices of public licences, by SPDX identifier where there is one.
+from eventlake.llm.common import small_batches
+
+_GNU = (
+    "This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by "
+    "the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+)
+_CC = "This work is licensed under a Creative Commons {} 4.0 International License."
+
+#: Usual notices of public licences, by SPDX identifier where there is one.
 TEMPLATES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
     "MIT": "Released under the MIT License.",
@@ -34,63 +43,107 @@ TEMPLATES = {
     "CC-BY-ND-4.0": "Licensed under CC BY-ND 4.0.",
     "CC0-1.0": "Dedicated to the public domain under CC0 1.0.",
     "All rights reserved": "All rights reserved.",
+    "GPL-2.0-or-later": _GNU.format("program", "", "2"),
+    "GPL-3.0-or-later": _GNU.format("program", "", "3"),
+    "LGPL-2.1-or-later": _GNU.format("library", "Lesser ", "2.1"),
+    "LGPL-3.0-or-later": _GNU.format("library", "Lesser ", "3"),
+    "AGPL-3.0-or-later": _GNU.format("program", "Affero ", "3"),
+    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+    "CC-BY-4.0 (name)": _CC.format("Attribution"),
+    "CC-BY-SA-4.0 (name)": _CC.format("Attribution-ShareAlike"),
+    "CC-BY-NC-4.0 (name)": _CC.format("Attribution-NonCommercial"),
+    "CC-BY-ND-4.0 (name)": _CC.format("Attribution-NoDerivatives"),
 }
 
-MENTIONS = r"(?i)licen[cs]e|copyright|spdx|rights reserved|public domain|permission is hereby|redistribution and use|\bCC0?[ -]"
+MENTIONS = r"(?i)licen[cs]e|copyright|spdx|rights\W+reserved|public\W+domain|hereby\W+granted|redistribution\W+and\W+use|\bCC0?[ -]"
+
+WORD = re.compile(r"\w+(?:[.-]\w+)*")
+
+
+class Template:
+    """The words of a notice, and a compressor that knows its text."""
 
+    def __init__(self, text: str, coverage: float):
+        self.words = WORD.findall(text.lower())
+        self.known, self.digits = set(self.words), {w for w in self.words if re.search(r"\d", w)}
+        self.least, self.spare = coverage * len(self.words), int((1 - coverage) * len(self.words) + 1e-9)
+        self.reach = len(self.words) + self.spare
+        data = zstandard.ZstdCompressionDict(text.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        self.compressor = zstandard.ZstdCompressor(9, dict_data=data, write_content_size=False)
 
-def _words(text: str) -> list[str]:
-    return re.findall(r"\w+(?:[.-]\w+)*", text.lower())
+    def compare(self, words: list[str]) -> tuple[int, list[str], list[str]] | None:
+        """Length of the notice that begins with the first of ``words``, its missing and its other words."""
+        if sum(w in self.known for w in words) < self.least or not self.digits.issubset(words):
+            return None
+        blocks = [b for b in difflib.SequenceMatcher(None, self.words, words, autojunk=False).get_matching_blocks() if b.size]
+        if not blocks or blocks[0].b:
+            return None
+        kept = {i for b in blocks for i in range(b.a, b.a + b.size)}
+        inside = {i for b in blocks for i in range(b.b, b.b + b.size)}
+        length = blocks[-1].b + blocks[-1].size
+        missing = [w for i, w in enumerate(self.words) if i not in kept]
+        other = [words[i] for i in range(length) if i not in inside]
+        if len(kept) < self.least or len(other) > self.spare or self.digits.intersection(missing):
+            return None
+        return length, missing, other
 
 
 class Matcher:
-    """Compares lines with templates; made once per task."""
+    """Compares texts with templates; made once per task."""
 
     def __init__(self, templates: dict[str, str], coverage: float):
-        self.coverage = coverage
-        self.templates = {k: (_words(t), zstandard.ZstdCompressor(9, dict_data=zstandard.ZstdCompressionDict(t.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT), write_content_size=False)) for k, t in templates.items()}
+        self.templates = {name: Template(text, coverage) for name, text in templates.items()}
+        self.reach = max((t.reach for t in self.templates.values()), default=0)
         self.plain = zstandard.ZstdCompressor(9, write_content_size=False)
-        self.best = lru_cache(4096)(self._best)
-
-    def _best(self, line: str) -> tuple | None:
-        """``licence, bytes saved, missing words, other words`` of the confirmed template that saves most."""
-        data, words = line.lower().encode("utf-8", "replace"), _words(line)
-        alone = len(self.plain.compress(data))
-        ranked = sorted(((alone - len(c.compress(data)), name) for name, (_, c) in self.templates.items()), reverse=True)
+        self.begins: dict[str, list[str]] = {}
+        for name, t in self.templates.items():
+            for word in dict.fromkeys(t.words[: t.spare + 1]):  # a notice may lack the first words
+                self.begins.setdefault(word, []).append(name)
+
+    def find(self, text: str) -> list[tuple]:
+        """``line, licence, bytes saved, missing words, other words`` of every notice, in order."""
+        places = [m.span() for m in WORD.finditer(text)]
+        words = [text[a:b].lower() for a, b in places]
+        ends, near = [b for _, b in places], set()
+        for mention in re.finditer(MENTIONS, text):
+            at = bisect_left(ends, mention.start() + 1)
+            near.update(range(max(at - self.reach, 0), min(at + 1, len(words))))
         found = []
-        for saved, name in ranked:
-            template = self.templates[name][0]
-            blocks = [b for b in difflib.SequenceMatcher(None, template, words, autojunk=False).get_matching_blocks() if b.size]
-            if saved <= 0 or not blocks:
-                continue
-            kept = {i for b in blocks for i in range(b.a, b.a + b.size)}
-            missing = [w for i, w in enumerate(template) if i not in kept]
-            inside = {i for b in blocks for i in range(b.b, b.b + b.size)}
-            other = [words[i] for i in range(blocks[0].b, blocks[-1].b + blocks[-1].size) if i not in inside]
-            if len(kept) >= self.coverage * len(template) and len(other) <= (1 - self.coverage) * len(template) and not any(re.search(r"\d", w) for w in missing):
-                found.append((len(missing) + len(other), -saved, name, missing, other))
-        if not found:
-            return None
-        _, saved, name, missing, other = min(found)
-        return name, -saved, missing, other
+        for at in near:
+            for name in self.begins.get(words[at], ()):
+                template = self.templates[name]
+                if same := template.compare(words[at : at + template.reach]):
+                    length, missing, other = same
+                    data = text[places[at][0] : places[at + length - 1][1]].lower().encode("utf-8", "replace")
+                    saved = len(self.plain.compress(data)) - len(template.compressor.compress(data))
+                    found.append((len(missing) + len(other), -saved, at, at + length, name, missing, other))
+        taken, kept = set(), []
+        for _, saved, at, end, name, missing, other in sorted(found):
+            if taken.isdisjoint(range(at, end)):
+                taken.update(range(at, end))
+                kept.append((at, name, -saved, missing, other))
+        lines = [m.start() for m in re.finditer("\n", text)] if kept else []
+        return [(bisect_left(lines, places[at][0]), *rest) for at, *rest in sorted(kept)]
 
 
 def find_licences(docs: DataFrame, templates: dict[str, str] | None = None, coverage: float = 0.8) -> DataFrame:
-    """Licence notices: ``doc_id, line`` (from 0), ``licence, bytes_saved, missing, other``.
+    """Licence notices: ``doc_id, line`` (from 0) where it begins, ``licence, bytes_saved, missing, other``.
 
-    ``missing`` are template words that the notice lacks, ``other`` those it has in their place. Lines of any length are
-    searched whole. NULL and empty texts have no notices; repeated rows repeat theirs; an empty table gives no rows.
+    ``missing`` are template words that the notice lacks, ``other`` those it has in their place. Notices may run over
+    several lines, and a line may hold several. NULL and empty texts have no notices; repeated rows repeat theirs; an
+    empty table gives no rows.
     """
+    small_batches(docs.sparkSession)
     templates = templates or TEMPLATES
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "notice")).filter(F.col("notice").rlike(MENTIONS))
+    texts = docs.select("doc_id", "text").filter(F.col("text").rlike(MENTIONS))
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         matcher = Matcher(templates, coverage)
         for batch in batches:
-            found = [matcher.best(line) for line in batch.pop("notice")]
-            kept = [f is not None for f in found]
-            rows = pd.DataFrame([f for f in found if f], columns=["licence", "bytes_saved", "missing", "other"])
-            yield pd.concat([batch[kept].reset_index(drop=True), rows], axis=1)
+            found = [matcher.find(text) for text in batch["text"]]
+            ids = batch["doc_id"].repeat([len(f) for f in found]).reset_index(drop=True)
+            rows = pd.DataFrame([row for f in found for row in f], columns=["line", "licence", "bytes_saved", "missing", "other"])
+            yield pd.concat([ids, rows], axis=1)
 
-    return lines.mapInPandas(match, f"doc_id {kind}, line int, licence string, bytes_saved long, missing array<string>, other array<string>")
+    return texts.mapInPandas(match, f"doc_id {kind}, line int, licence string, bytes_saved long, missing array<string>, other array<string>")

@@ -209,3 +209,21 @@ def test_licences_need_their_version(spark):
     texts = ["x\nLicensed under the Apache License, Version 2.0.\ny", "Licensed under the Apache License, Version 1.1.", "Read the license plate.", None, "All Rights Reserved"]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert {(r.doc_id, r.line, r.licence) for r in licences.find_licences(rows).collect()} == {(0, 1, "Apache-2.0"), (4, 0, "All rights reserved")}
+
+
+def test_licences_over_several_lines_and_several_in_one():
+    mit = "Copyright\n\n# Permission is hereby granted, free of charge, to any person obtaining a copy\n# of this software and associated documentation files (the \"Software\"), to deal"
+    bsd = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:"
+    gpl = """x
+    This program is free software; you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation; either version 2 of the License, or
+    (at your option) any later version."""
+    both = "Released under the MIT License. Licensed under the Apache License, Version 2.0. All rights reserved."
+    find = licences.Matcher(licences.TEMPLATES, 0.8).find
+    assert [f[:2] for f in find(mit)] == [(2, "MIT (terms)")]
+    assert [f[:2] for f in find(bsd)] == [(0, "BSD-3-Clause")]
+    assert [f[:2] for f in find(gpl)] == [(1, "GPL-2.0-or-later")]
+    assert [f[:2] for f in find(both)] == [(0, "MIT"), (0, "Apache-2.0"), (0, "All rights reserved")]
+    for name, text in licences.TEMPLATES.items():
+        assert [f[1] for f in find("so " + text.replace(" ", "\n") + " so")] == [name]
