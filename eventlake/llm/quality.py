@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.llm.common import saved, small_batches, small_side
@@ -160,12 +160,16 @@ def _columns(df: DataFrame, kind: type) -> tuple[np.ndarray, np.ndarray]:
     return rows.iloc[:, 0].to_numpy(np.int64), rows.iloc[:, 1].to_numpy(kind)
 
 
-def trusted_documents(docs: DataFrame, labels: DataFrame, limit: int = 20_000) -> DataFrame:
-    """Text and language of documents labelled good and not toxic: all, or ``limit`` of them picked by a hash of the id."""
+def _trusted_ids(labels: DataFrame) -> DataFrame:
+    """``_id`` of the documents labelled good and not toxic."""
     good = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max(F.coalesce("toxic", F.lit(0))).alias("toxic"))
-    good = good.filter("doc_id IS NOT NULL AND quality = 1 AND toxic = 0").orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
-    good = F.broadcast(good.select(F.col("doc_id").alias("_id")))  # at most `limit` ids
-    return docs.join(good, docs["doc_id"] == good["_id"], "left_semi").select(docs["text"], docs["lang"])
+    return good.filter("doc_id IS NOT NULL AND quality = 1 AND toxic = 0").select(F.col("doc_id").alias("_id"))
+
+
+def trusted_sample(docs: DataFrame, labels: DataFrame, limit: int = 20_000) -> DataFrame:
+    """Text of documents labelled good and not toxic: all, or ``limit`` of them picked by a hash of the id."""
+    good = F.broadcast(_trusted_ids(labels).orderBy(F.xxhash64("_id"), "_id").limit(limit))  # at most `limit` ids
+    return docs.join(good, docs["doc_id"] == good["_id"], "left_semi").select(docs["text"])
 
 
 def scorer(docs: DataFrame, model: CharacterModel):
@@ -186,29 +190,43 @@ def _thresholds(scored: DataFrame, quantile: float, least: int) -> tuple[DataFra
     return scored.groupBy("lang").agg(worst.alias("limit"), F.count("*").alias("n")).filter(F.col("n") >= least).select(F.col("lang").alias("_lang"), "limit"), overall
 
 
+def _fitted(docs: DataFrame, labels: DataFrame, quantile: float, least: int, limit: int) -> tuple:
+    """The perplexity function, the scores of all documents, and the thresholds per language and overall."""
+    small_batches(docs.sparkSession)
+    score = scorer(docs, fit(saved(trusted_sample(docs, labels, limit), "quality-trusted")))
+
+    def perplexity(text: Column) -> Column:
+        return F.nanvl(score(text), F.lit(None)).alias("perplexity")
+
+    scores = saved(docs.select("doc_id", "lang", perplexity(docs["text"])), "quality-scores")
+    trusted = scores.filter("perplexity IS NOT NULL").join(_trusted_ids(labels), F.col("doc_id") == F.col("_id"), "left_semi")
+    limits, overall = _thresholds(saved(trusted.select("lang", "perplexity"), "quality-trusted-scores"), quantile, least)
+    return perplexity, scores, small_side(limits, "quality-limits"), overall
+
+
+def _judged(scored: DataFrame, limits: DataFrame, overall: float | None) -> DataFrame:
+    threshold = F.coalesce(limits["limit"], F.lit(overall), F.lit(float("inf"))).alias("threshold")
+    joined = scored.join(limits, scored["lang"].eqNullSafe(limits["_lang"]), "left").select(*[scored[c] for c in scored.columns], threshold)
+    return joined.withColumn("accepted", F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(False)))
+
+
 def judge(docs: DataFrame, labels: DataFrame, quantile: float = 0.995, least: int = 100, limit: int = 20_000) -> DataFrame:
     """``docs`` with ``perplexity``, ``threshold`` and ``accepted``.
 
-    The threshold is the ``quantile`` of trusted documents in the same language; languages with fewer than ``least``
-    of them, and NULL, use that of all trusted documents. A NULL or empty text has a NULL perplexity and is rejected.
-    Without any trusted text nothing can be judged, and every text with characters is accepted. Repeated rows are
-    judged alike; an empty table gives no rows.
+    The model is fitted on at most ``limit`` trusted documents. The threshold is the ``quantile`` of all trusted
+    documents in the same language; languages with fewer than ``least`` of them, and NULL, use that of all trusted
+    documents. A NULL or empty text has a NULL perplexity and is rejected. Without any trusted text nothing can be
+    judged, and every text with characters is accepted. Repeated rows are judged alike; an empty table gives no rows.
     """
-    small_batches(docs.sparkSession)
-    trusted = saved(trusted_documents(docs, labels, limit), "quality-trusted")
-    perplexity = scorer(docs, fit(trusted))
-    limits, overall = _thresholds(saved(trusted.select("lang", perplexity("text").alias("perplexity")).filter("NOT isnan(perplexity)"), "quality-scores"), quantile, least)
-    limits = small_side(limits, "quality-limits")
+    perplexity, _, limits, overall = _fitted(docs, labels, quantile, least, limit)
     names = [c for c in docs.columns if c.lower() not in ("perplexity", "threshold", "accepted")]
-    scored = docs.join(limits, docs["lang"].eqNullSafe(limits["_lang"]), "left").select(
-        *[docs[c] for c in names], F.nanvl(perplexity(docs["text"]), F.lit(None)).alias("perplexity"),
-        F.coalesce(limits["limit"], F.lit(overall), F.lit(float("inf"))).alias("threshold"),
-    )
-    return scored.withColumn("accepted", F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(False)))
+    return _judged(docs.select(*[docs[c] for c in names], perplexity(docs["text"])), limits, overall)
 
 
-def quality_report(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
-    return judge(docs.select("doc_id", "lang", "text"), labels, **options).select("doc_id", "lang", "perplexity", "threshold", "accepted")
+def quality_report(docs: DataFrame, labels: DataFrame, quantile: float = 0.995, least: int = 100, limit: int = 20_000) -> DataFrame:
+    """``doc_id, lang, perplexity, threshold, accepted``, as in ``judge``."""
+    _, scores, limits, overall = _fitted(docs, labels, quantile, least, limit)
+    return _judged(scores, limits, overall)
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:

@@ -139,6 +139,17 @@ def test_quality_and_likelihood(spark, docs, none):
         assert job(none).count() == 0, job.__name__
 
 
+def test_small_languages_keep_their_threshold_when_the_model_sees_a_sample(spark):
+    words = {"en": ["sun", "moon"], "xx": ["qzv", "kjw", "pfy", "hgb"]}
+    rows = [(i, " ".join(random.Random(i).choices(words[lang], k=30)), lang) for i in range(600) for lang in ["xx" if i % 5 == 0 else "en"]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(600)], "doc_id long, quality int, toxic int")
+    got = quality.quality_report(docs, labels, limit=60).collect()
+    limits = {r.lang: r.threshold for r in got}
+    worst = {lang: max(r.perplexity for r in got if r.lang == lang) for lang in words}
+    assert limits["en"] <= worst["en"] < limits["xx"] <= worst["xx"]
+
+
 def test_neural_model_is_normalised():
     model = neural.Bilinear(neural.Tree(np.arange(1, 20.0)))
     words = np.arange(19)
