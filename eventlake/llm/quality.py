@@ -4,8 +4,8 @@ The model is an interpolated, modified Kneser-Ney model of four characters in a
 labelled as good; shards of them are counted where they lie, and joins of the summed counts with their contexts turn
 them into probabilities. A document is rejected if its perplexity is above nearly all trusted documents of its language.
 
-Characters outside the most frequent 62 share one symbol, so the model has at most 64**4 entries however much text it
-has seen, and goes to every executor.
+Each of the 32,766 most frequent characters has a symbol of its own, which covers the scripts in use side by side. The
+model has at most one entry per character and run length of the text it was fitted on, and goes to every executor.
 """
 
 from __future__ import annotations
@@ -20,21 +20,22 @@ from pyspark.sql import functions as F
 from eventlake.llm.common import saved, small_batches, small_side
 
 ORDER = 4
-SYMBOLS = 64
+BITS = 15
+SYMBOLS = 1 << BITS
 START, OTHER = 0, 1
 
-#: Characters looked up at once; working arrays take about 60 bytes for each.
+#: Characters looked up at once; working arrays take about 100 bytes for each.
 PIECE = 1 << 18
 
 
 class CharacterModel:
     """Log-probabilities of runs of up to ``ORDER`` symbols, and what their contexts leave to shorter runs.
 
-    Both are kept as sorted lists of what was seen, so a worker holds a few megabytes, not a table of all runs.
+    Both are kept as sorted lists of what was seen, so a worker holds no table of all runs.
     """
 
     def __init__(self, alphabet: list[int], seen: list[tuple[np.ndarray, np.ndarray]], backoff: list[tuple[np.ndarray, np.ndarray]]):
-        self.alphabet = alphabet
+        self.alphabet, self.size = alphabet, len(alphabet) + 2
         self.seen, self.backoff = [_sorted_logs(*x) for x in seen], [_sorted_logs(*x) for x in backoff]
 
     def log_probabilities(self, runs: np.ndarray) -> np.ndarray:
@@ -44,10 +45,10 @@ class CharacterModel:
             found, logs = _look_up(runs, *self.seen[n - 1])
             out[open_[found]] += logs
             open_, runs = open_[~found], runs[~found]
-            found, logs = _look_up(runs // SYMBOLS, *self.backoff[n - 1])
+            found, logs = _look_up(runs >> BITS, *self.backoff[n - 1])
             out[open_[found]] += logs
-            runs = runs % SYMBOLS ** (n - 1)
-        out[open_] -= np.log(SYMBOLS)
+            runs = runs & (SYMBOLS ** (n - 1) - 1)
+        out[open_] -= np.log(self.size)
         return out
 
     def perplexity(self, texts: pd.Series) -> np.ndarray:
@@ -64,7 +65,7 @@ class CharacterModel:
 
 def _sorted_logs(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order = np.argsort(keys)
-    return keys[order].astype(np.int32), np.log(values[order])
+    return keys[order], np.log(values[order])
 
 
 def _look_up(wanted: np.ndarray, keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -90,9 +91,9 @@ def _codes(text: str) -> np.ndarray:
 def runs_of(text: str, symbols: np.ndarray) -> np.ndarray:
     """For each character, the number of the run of ``ORDER`` symbols that ends with it."""
     s = np.concatenate((np.full(ORDER - 1, START, np.int32), symbols[_codes(text)]))
-    runs = np.zeros(len(s) - ORDER + 1, np.int32)
+    runs = np.zeros(len(s) - ORDER + 1, np.int64)
     for k in range(ORDER):
-        runs = runs * SYMBOLS + s[k : k + len(runs)]
+        runs = (runs << BITS) + s[k : k + len(runs)]
     return runs
 
 
@@ -113,12 +114,20 @@ def _alphabet(texts: DataFrame) -> list[int]:
 def _count_runs(texts: DataFrame, alphabet: list[int]) -> DataFrame:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         symbols = symbols_of(alphabet)
-        n = np.zeros(SYMBOLS**ORDER, np.int32)
         for batch in batches:
+            held, size = [], 0
             for text in batch["text"]:
-                np.add.at(n, runs_of(text, symbols), 1)
-        run = np.flatnonzero(n)
-        yield pd.DataFrame({"run": run, "n": n[run].astype(np.int64)})
+                held.append(runs_of(text, symbols))
+                size += len(held[-1])
+                if size >= 8 * PIECE:
+                    yield counted(held)
+                    held, size = [], 0
+            if held:
+                yield counted(held)
+
+    def counted(runs: list[np.ndarray]) -> pd.DataFrame:
+        run, n = np.unique(np.concatenate(runs), return_counts=True)
+        return pd.DataFrame({"run": run, "n": n.astype(np.int64)})
 
     return texts.select("text").mapInPandas(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
 
@@ -138,15 +147,15 @@ def fit(texts: DataFrame) -> CharacterModel:
     alphabet = _alphabet(texts)
     counts = {ORDER: saved(_count_runs(texts, alphabet), "quality-counts")}
     for n in range(ORDER - 1, 0, -1):  # shorter runs count how many different characters come before them
-        counts[n] = saved(counts[n + 1].groupBy((F.col("run") % SYMBOLS**n).alias("run")).agg(F.count("*").alias("n")), "quality-counts")
+        counts[n] = saved(counts[n + 1].groupBy(F.col("run").bitwiseAND(F.lit(SYMBOLS**n - 1)).alias("run")).agg(F.count("*").alias("n")), "quality-counts")
     seen, backoff, shorter = [], [], None
     for n in range(1, ORDER + 1):
         once, twice, more = _discounts(counts[n])
         off = F.when(F.col("n") == 1, once).when(F.col("n") == 2, twice).otherwise(more)
-        rows = counts[n].select("run", "n", off.alias("off"), F.floor(F.col("run") / SYMBOLS).alias("context"), (F.col("run") % SYMBOLS ** (n - 1)).alias("shorter"))
+        rows = counts[n].select("run", "n", off.alias("off"), F.shiftright("run", BITS).alias("context"), F.col("run").bitwiseAND(F.lit(SYMBOLS ** (n - 1) - 1)).alias("shorter"))
         contexts = rows.groupBy("context").agg(F.sum("n").alias("total"), (F.sum("off") / F.sum("n")).alias("share"))
         joined = rows.join(contexts, "context")
-        lower = joined.join(shorter, "shorter") if shorter is not None else joined.withColumn("p_shorter", F.lit(1 / SYMBOLS))
+        lower = joined.join(shorter, "shorter") if shorter is not None else joined.withColumn("p_shorter", F.lit(1 / (len(alphabet) + 2)))
         p = saved(lower.select("run", ((F.col("n") - F.col("off")) / F.col("total") + F.col("share") * F.col("p_shorter")).alias("p")), "quality-model")
         shorter = p.select(F.col("run").alias("shorter"), F.col("p").alias("p_shorter"))
         seen.append(_columns(p, np.float64))
@@ -155,7 +164,7 @@ def fit(texts: DataFrame) -> CharacterModel:
 
 
 def _columns(df: DataFrame, kind: type) -> tuple[np.ndarray, np.ndarray]:
-    """Two columns of a model table, which has at most ``SYMBOLS**ORDER`` rows."""
+    """Two columns of a model table, which has at most as many rows as the fitted text has characters."""
     rows = df.toArrow().to_pandas()
     return rows.iloc[:, 0].to_numpy(np.int64), rows.iloc[:, 1].to_numpy(kind)
 

@@ -9,6 +9,7 @@ import zipfile
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from eventlake.llm import archives, decontamination, licences, mixing, neighbours, neural, private, quality, sharding, similarity
@@ -150,6 +151,15 @@ def test_small_languages_keep_their_threshold_when_the_model_sees_a_sample(spark
     assert limits["en"] <= worst["en"] < limits["xx"] <= worst["xx"]
 
 
+def test_rare_scripts_are_told_from_junk(spark):
+    latin = ["".join(random.Random(i).sample([chr(c) for c in range(33, 127)], 94)) * 5 for i in range(50)]
+    others = ["солнце и луна на небе " * 3, "ο ήλιος και το φεγγάρι " * 3]
+    model = quality.fit(spark.createDataFrame([(t,) for t in latin + others], "text string"))
+    for text in others:
+        clean, junk = model.perplexity(pd.Series([text, "".join(random.Random(1).sample(text, len(text)))]))
+        assert clean * 2 < junk
+
+
 def test_neural_model_is_normalised():
     model = neural.Bilinear(neural.Tree(np.arange(1, 20.0)))
     words = np.arange(19)
