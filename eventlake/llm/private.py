@@ -28,8 +28,11 @@ BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
 #: Every match holds one of these, which is quicker to see than a match.
 SIGNS = {"email": "@", "ip": "[0-9]", "card": "[0-9]", "phone": r"\+", "mention": "[0-9@]"}
 
-#: A word without digits, and the identifier after it with any groups of digits that follow.
-MENTION = r"(?<!\S)[^\s0-9@]++\s++[^\s0-9@]*+[0-9@]\S*+(?:\x20[0-9(][0-9().-]*+)*+"
+#: A word without digits, and the list of identifiers after it.
+MENTION = r"(?<!\S)[^\s0-9@]++\s++[^\s0-9@]*+[0-9@]\S*+(?:\x20(?:(?:and|or|[,;/|&])\x20)?[^\s0-9@]*+[0-9@]\S*+)*+"
+
+#: One identifier of such a list, with any groups of digits that follow.
+ITEM = r"[^\s0-9@]*+[0-9@]\S*+(?:(?<![,;/|&])\x20[0-9(][0-9().-]*+)*+"
 
 #: What an identifier of each kind may look like where a learned pattern announces it.
 LOOSE = {
@@ -92,13 +95,17 @@ def _search(docs: DataFrame) -> DataFrame:
 
 
 def _edges(rows: DataFrame) -> DataFrame:
-    """A row per mention: the word before it (``pattern``), the ``identifier``, where it starts, and its ``kind`` if strict."""
+    """A row per identifier of each mention: the word before the list (``pattern``), the ``identifier``, where it starts,
+    the strict spans in it (``seeds``), and the ``kind`` of the first of them."""
     one = rows.select("doc_id", "text_hash", "base", F.explode("mentions").alias("m"))
     word = F.regexp_extract("m.value", r"^(\S+)", 1)
     gap = F.length(F.regexp_extract("m.value", r"^(\S+\s+)", 1))
-    one = one.select("doc_id", "text_hash", "base", F.lower(word).alias("pattern"), (F.col("m.start") + gap).alias("start"), F.col("m.end").alias("end"), F.substring("m.value", gap + 1, F.length("m.value")).alias("identifier"))
+    one = one.select("doc_id", "text_hash", "base", F.lower(word).alias("pattern"), (F.col("m.start") + gap).alias("at"), F.substring("m.value", gap + 1, F.length("m.value")).alias("list"))
+    one = one.withColumn("found", F.regexp_extract_all("list", F.lit(ITEM), F.lit(0)))
+    one = one.withColumn("item", F.explode(_places(F.col("list"), F.col("found"), ITEM)))
+    one = one.select("doc_id", "text_hash", "base", "pattern", (F.col("at") + F.col("item.start")).alias("start"), (F.col("at") + F.col("item.end")).alias("end"), F.col("item.value").alias("identifier"))
     seeds = F.filter("base", lambda s: (s["start"] < F.col("end")) & (s["end"] > F.col("start")))
-    return one.withColumn("kind", F.try_element_at(seeds, F.lit(1))["kind"]).drop("base")
+    return one.withColumn("seeds", seeds).withColumn("kind", F.try_element_at("seeds", F.lit(1))["kind"]).drop("base")
 
 
 def learn_patterns(mentions: DataFrame, rounds: int = 3, score: float = 0.7, support: int = 5) -> DataFrame:
@@ -123,13 +130,14 @@ def learn_patterns(mentions: DataFrame, rounds: int = 3, score: float = 0.7, sup
 
 
 def _added(mentions: DataFrame, patterns: DataFrame) -> DataFrame:
-    """``doc_id, text_hash, added``: identifiers that learned patterns announce and that look like their kind."""
-    loose = F.element_at(F.array(*[F.regexp_substr("identifier", F.lit(LOOSE[k])) for k in KINDS]), F.col("kind") + 1)
-    found = mentions.filter("kind IS NULL").drop("kind").join(patterns, "pattern").withColumn("value", loose).filter("value IS NOT NULL")
-    start = F.col("start") + F.instr("identifier", F.col("value")) - 1
-    return found.groupBy("doc_id", "text_hash").agg(
-        F.collect_set(F.struct(start.alias("start"), F.col("kind"), (start + F.length("value")).alias("end"))).alias("added")
-    )
+    """``doc_id, text_hash, added``: all that learned patterns announce, looks like their kind and is in no strict span."""
+    told = mentions.drop("kind").join(patterns, "pattern")
+    loose = [(F.col("kind") == i, LOOSE[k]) for i, k in enumerate(KINDS)]
+    told = told.withColumn("found", F.coalesce(*[F.when(same, F.regexp_extract_all("identifier", F.lit(p), F.lit(0))) for same, p in loose]))
+    told = told.filter(F.size("found") > 0).withColumn("place", F.explode(F.coalesce(*[F.when(same, _places(F.col("identifier"), F.col("found"), p)) for same, p in loose])))
+    told = told.select("doc_id", "text_hash", "seeds", "kind", (F.col("start") + F.col("place.start")).alias("from"), (F.col("start") + F.col("place.end")).alias("to"))
+    new = told.filter(~F.exists("seeds", lambda s: (s["start"] < F.col("to")) & (s["end"] > F.col("from"))))
+    return new.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct(F.col("from").alias("start"), F.col("kind"), F.col("to").alias("end"))).alias("added"))
 
 
 def _listed(spans: Column) -> Column:

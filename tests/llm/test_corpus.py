@@ -126,6 +126,15 @@ def test_personal_data_and_learned_words(spark):
     assert got[2] == got[3] == got[4] == "" and got[25] == "phone:10:18"
 
 
+def test_learned_words_announce_whole_lists(spark):
+    texts = [f"so phone: +1 (644) 555-{1000 + i} end" for i in range(20)]
+    texts += ["phone: 555-0199, 555-0200", "phone: +1 (644) 555-1234, 555-0200 and 555-0201", "phone: 555-0199/555-0200 now"]
+    got = {r.doc_id: r.spans for r in private.private_report(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert got[20] == "phone:7:15,phone:17:25"
+    assert got[21] == "phone:7:24,phone:26:34,phone:39:47"
+    assert got[22] == "phone:7:15,phone:16:24"
+
+
 def test_quality_and_likelihood(spark, docs, none):
     good = [(i, " ".join(random.Random(i).choices(["sun", "moon", "star", "sky"], k=50)), "en") for i in range(200)]
     junk = [(200 + i, "#$%! " * 40 + str(i), "en") for i in range(5)]
