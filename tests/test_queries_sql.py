@@ -1,6 +1,6 @@
 import pytest
 
-from eventlake.plans import bronze, gold, steps, topic
+from eventlake.plans import audience, bronze, gold, steps, topic
 from tests.sql_compare import duck, same
 
 CASES = {
@@ -49,6 +49,9 @@ CASES = {
     "dashboard_category_minutes_range": (gold.dashboard_category_minutes_range, gold.DASHBOARD_CATEGORY_MINUTES_RANGE_SQL),
     "dashboard_category_distribution": (gold.dashboard_category_distribution, gold.DASHBOARD_CATEGORY_DISTRIBUTION_SQL),
     "dashboard_kpis": (gold.dashboard_kpis, gold.DASHBOARD_KPIS_SQL),
+    "viewer_sessions": (audience.viewer_sessions, audience.VIEWER_SESSIONS_SQL),
+    "next_product_recommendations": (audience.next_product_recommendations, audience.NEXT_PRODUCT_RECOMMENDATIONS_SQL),
+    "audience_reach": (audience.audience_reach, audience.AUDIENCE_REACH_SQL),
 }
 
 
