@@ -178,6 +178,52 @@ def start_clean_silver(
     return with_trigger(writer, interval, available_now).start()
 
 
+#: Keeps state on local disk and uploads only what a batch changed, so memory doesn't grow with what was seen.
+DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def first_copies(silver: DataFrame) -> DataFrame:
+    """The earliest copy of each view so far, and when its first and its latest copy were read.
+
+    Rows with one ``event_id`` are copies of one view; the earliest by broker time, then topic, partition and offset,
+    stands for them. A row without an id is only a copy of one at the same position. On a stream, all rows of a
+    micro-batch are read at the same time, that of the batch.
+    """
+    order = ["kafka_timestamp", *quality.POSITION]
+    position = F.when(F.col("event_id").isNull(), F.struct(*quality.POSITION))
+    row = F.struct(*order, *[c for c in silver.columns if c not in order])
+    return (
+        silver.withColumn("__read", F.current_timestamp())
+        .groupBy(F.col("event_id").alias("__id"), position.alias("__position"))
+        .agg(F.min(row).alias("__row"), F.min("__read").alias("__since"), F.max("__read").alias("__last"))
+        .select(*[F.col(f"__row.{c}").alias(c) for c in silver.columns], "__since", "__last")
+    )
+
+
+def start_dedup(
+    spark: SparkSession, silver: DataFrame, path: str, checkpoint: str, available_now: bool = False,
+    interval: str | None = SILVER_TRIGGER, state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Silver -> a table that holds every product view once, however late a copy arrives.
+
+    The state knows every view ever seen. A view is written with the micro-batch that reads its first copy, and its
+    earliest copy there is kept; so a micro-batch must hold whole deliveries. Each one is written once to a folder of
+    its own, also if it is replayed after a failure. ``state_partitions`` is fixed by the checkpoint at the first
+    start; give as many as the final table needs.
+    """
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        write_once(batch.where(F.col("__since") == F.col("__last")).drop("__since", "__last"), f"{path}/batch={batch_id}")
+
+    partitions = str(state_partitions or spark.conf.get("spark.sql.shuffle.partitions"))
+    with query_settings(spark, {**DISK_STATE, "spark.sql.shuffle.partitions": partitions}):
+        writer = first_copies(silver).writeStream.outputMode("update").foreachBatch(write_batch)
+        return with_trigger(writer.option("checkpointLocation", checkpoint), interval, available_now).start()
+
+
 def write_once(df: DataFrame, path: str) -> bool:
     """Write ``df`` to ``path`` unless an earlier attempt already committed it there.
 

@@ -1,11 +1,12 @@
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from eventlake.operators.serving import CATEGORY_KEYS, serving_rows
-from eventlake.plans.loads import KeyViolation, full_refresh, incremental_load
+from eventlake.plans.loads import KeyViolation, full_refresh, incremental_load, merge_load
 from eventlake.schemas import SERVING_CATEGORY_SCHEMA
-from eventlake.sources.serving import FolderStore, JdbcStore
+from eventlake.sources.serving import FolderStore, JdbcStore, LoadConflict
 
 M = [dt.datetime(2026, 1, 1, 0, i) for i in range(4)]
 GOLD = [((M[0], M[1]), "books", 2), ((M[0], M[1]), "toys", 1), ((M[1], M[2]), "books", 5), ((M[2], M[3]), "toys", 3)]
@@ -17,7 +18,7 @@ def gold_rows(spark, rows=GOLD):
 
 
 def store_with(spark, tmp_path, rows):
-    store = FolderStore(spark, str(tmp_path / "serving"))
+    store = FolderStore(spark, str(tmp_path / "serving"), prefix=f"{tmp_path.name}_", max_folders=3)
     store.create("category_metrics", SERVING_CATEGORY_SCHEMA)
     if rows:
         seen = store.current("category_metrics")
@@ -65,8 +66,6 @@ def test_failed_load_leaves_target_unchanged(spark, tmp_path):
 
 
 def test_racing_loads_cannot_both_commit(spark, tmp_path):
-    from eventlake.sources.serving import LoadConflict
-
     store = store_with(spark, tmp_path, [])
     seen = store.current("category_metrics")
     a = store.stage("category_metrics", gold_rows(spark))
@@ -77,6 +76,53 @@ def test_racing_loads_cannot_both_commit(spark, tmp_path):
     assert len(content(store)) == 4
 
 
+def test_loads_at_the_same_time_cannot_both_commit(spark, tmp_path):
+    store = store_with(spark, tmp_path, [])
+    seen = store.current("category_metrics")
+    parts = [store.stage("category_metrics", gold_rows(spark)) for _ in range(6)]
+
+    def load(part):
+        try:
+            store.publish("category_metrics", part, replace=False, seen=seen)
+            return 1
+        except LoadConflict:
+            return 0
+
+    with ThreadPoolExecutor(6) as pool:
+        assert sum(pool.map(load, parts)) == 1
+    assert len(content(store)) == 4
+
+
+def test_a_users_view_survives(spark, tmp_path):
+    name = f"{tmp_path.name}_category_metrics"
+    spark.sql(f"CREATE VIEW `{name}` AS SELECT 'mine' AS owner")
+    with pytest.raises(ValueError, match="doesn't belong"):
+        store_with(spark, tmp_path, [])
+    assert spark.table(f"`{name}`").first()["owner"] == "mine"
+
+
+def test_many_loads_leave_a_short_view(spark, tmp_path):
+    store = store_with(spark, tmp_path, [])
+    for minute in range(8):
+        at = dt.datetime(2026, 1, 1, 1, minute)
+        incremental_load(store, "category_metrics", gold_rows(spark, [((at, at + dt.timedelta(minutes=1)), "toys", minute)]), CATEGORY_KEYS)
+        assert store.current("category_metrics").count("parquet.`") <= 3
+    assert [count for _, _, count in content(store)] == list(range(8))
+
+
+def test_merge_fills_gaps_and_corrects_counts(spark, tmp_path):
+    store = store_with(spark, tmp_path, [((M[0], M[1]), "books", 99), ((M[2], M[3]), "gone", 7), ((M[1], M[2]), "books", 5)])
+    rows = gold_rows(spark, GOLD + [GOLD[0][:2] + (1,), ((M[0], M[1]), None, 3)])
+    report = merge_load(store, "category_metrics", rows, CATEGORY_KEYS)
+    assert (report.inserted, report.updated, report.quarantined) == (2, 1, 1)
+    assert content(store) == sorted([(w[0], c, n) for w, c, n in GOLD] + [(M[2], "gone", 7)])
+    before = store.current("category_metrics")
+    again = merge_load(store, "category_metrics", rows, CATEGORY_KEYS)
+    assert (again.inserted, again.updated, again.quarantined) == (0, 0, 1)
+    assert store.current("category_metrics") == before
+    assert store.read("category_metrics_quarantine").count() == 1
+
+
 def test_refresh_leaves_one_folder(spark, tmp_path):
     store = store_with(spark, tmp_path, GOLD[:2])
     incremental_load(store, "category_metrics", gold_rows(spark), CATEGORY_KEYS)
@@ -137,11 +183,14 @@ class RecordedDatabase(JdbcStore):
 
     def execute(self, sql):
         self.told.append(sql.split()[0])
+        self.statement = sql
 
     def executeUpdate(self, sql):
         if self.fails and sql.startswith("INSERT"):
             raise OSError("connection lost")
         self.told.append(sql.split()[0])
+        if sql.startswith("INSERT"):
+            self.statement = sql
 
     def executeQuery(self, sql):
         return self
@@ -149,8 +198,8 @@ class RecordedDatabase(JdbcStore):
     def next(self):
         return True
 
-    def getLong(self, position):
-        return self.tables["category_metrics"].count()
+    def getString(self, position):
+        return str(self.tables["category_metrics"].count())
 
     def setAutoCommit(self, on):
         assert not on
@@ -169,14 +218,30 @@ def test_database_loads_run_in_one_transaction(spark):
     loaded = gold_rows(spark, GOLD[:2])
     store = RecordedDatabase(spark, loaded)
     assert incremental_load(store, "category_metrics", gold_rows(spark), CATEGORY_KEYS).rows_loaded == 2
-    assert store.told == ["LOCK", "INSERT", "DROP", "commit", "close"]
+    assert store.told == ["commit", "close", "LOCK", "INSERT", "DROP", "commit", "close"]
     store = RecordedDatabase(spark, loaded)
     assert full_refresh(store, "category_metrics", gold_rows(spark), CATEGORY_KEYS).rows_loaded == 4
-    assert store.told == ["LOCK", "DELETE", "INSERT", "DROP", "commit", "close"]
+    assert store.told == ["commit", "close", "LOCK", "DELETE", "INSERT", "DROP", "commit", "close"]
     store = RecordedDatabase(spark, loaded, fails=True)
     with pytest.raises(OSError):
         full_refresh(store, "category_metrics", gold_rows(spark), CATEGORY_KEYS)
-    assert store.told == ["LOCK", "DELETE", "rollback", "close"]
+    assert store.told == ["commit", "close", "LOCK", "DELETE", "rollback", "close"]
+
+
+def test_database_tables_get_their_primary_key(spark):
+    store = RecordedDatabase(spark, gold_rows(spark))
+    store.create("category_metrics", SERVING_CATEGORY_SCHEMA, CATEGORY_KEYS)
+    assert store.statement == (
+        "CREATE TABLE IF NOT EXISTS category_metrics (window_start TIMESTAMP, window_end TIMESTAMP, category TEXT, "
+        "count BIGINT, PRIMARY KEY (window_start, window_end, category))"
+    )
+
+
+def test_database_merge_updates_by_key(spark):
+    store = RecordedDatabase(spark, gold_rows(spark))
+    store.merge("category_metrics", "staging", CATEGORY_KEYS, seen="4")
+    assert store.statement.endswith("ON CONFLICT (window_start, window_end, category) DO UPDATE SET count = excluded.count")
+    assert store.told == ["LOCK", "INSERT", "DROP", "commit", "close"]
 
 
 def test_shares_without_events_are_zero(spark):

@@ -113,3 +113,19 @@ def test_one_file_per_batch(spark, tmp_path):
     spec = jobs.StreamSpec(f"{base}/silver", f"{base}/ck", files_per_batch=1)
     jobs.await_run(jobs.start_silver(jobs.bronze_stream(spark, f"{base}/bronze"), spec, available_now=True))
     assert len(set(r[0] for r in spark.read.parquet(spec.path).selectExpr("input_file_name()").collect())) == 1
+
+
+def test_copies_are_dropped_after_a_restart(spark, tmp_path):
+    base = str(tmp_path / "dedup")
+    view = bronze_rows([at(0, 1)], 0)[0]
+    copy = lambda offset, minute, event_id="e0": ("t", 0, offset, D + dt.timedelta(minutes=minute), event_id, *view[5:])
+    deliveries = [
+        [copy(5, 2), copy(4, 1), copy(3, 1), copy(7, 0, None), copy(7, 0, None)],
+        [copy(9, 60), copy(7, 0, None), copy(8, 60, None), copy(10, 61, "new")],
+        [copy(11, 9000), copy(12, 9000, "new"), copy(13, 9000, "last")],
+    ]
+    for rows in deliveries:
+        spark.createDataFrame(rows, BRONZE_SCHEMA).repartition(3).write.mode("append").parquet(f"{base}/silver")
+        stream = jobs.bronze_stream(spark, f"{base}/silver")
+        jobs.await_run(jobs.start_dedup(spark, stream, f"{base}/out", f"{base}/ck", available_now=True, state_partitions=2))
+    assert sorted(r["offset"] for r in spark.read.parquet(f"{base}/out").collect()) == [3, 7, 8, 10, 13]
