@@ -48,10 +48,13 @@ def chunks(texts: Sequence[str | None], limit: int = CHUNK_BYTES) -> Iterator[tu
         yield start, run
 
 
-def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and for each text the place of its first word (one more entry marks the end)."""
+def word_hashes(texts: list[bytes], apart: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and for each text the place of its first word (one more entry marks the end).
+
+    ``apart`` says for each byte whether it separates words; the line feed must.
+    """
     data = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
-    inside = ~_SPACE[data]
+    inside = ~apart[data]
     edges = np.flatnonzero(np.diff(inside, prepend=False))
     begins, ends = edges[::2], edges[1::2]
     offsets = np.concatenate(([0], np.cumsum([len(t) + 1 for t in texts])))

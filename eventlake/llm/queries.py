@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlake.llm import archives, decontamination, licences, mixing, neighbours, neural, private, quality, sharding, similarity
+from eventlake.llm import archives, decontamination, licences, mixing, neighbours, neural, packing, private, quality, search, sharding, similarity
 from eventlake.sources.tables import read_table
 
 
@@ -57,3 +57,13 @@ def licence_notices(spark: SparkSession, root: str) -> DataFrame:
 def personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Personal data in documents: how much of each kind, and where."""
     return private.private_report(read_table(spark, root, "documents"))
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 best documents for the text of each benchmark item."""
+    return search.search_documents(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document's tokens lie in sequences of 1,024 that mix the sources evenly."""
+    return packing.packing_report(read_table(spark, root, "documents"))
