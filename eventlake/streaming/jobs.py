@@ -40,8 +40,6 @@ class StreamSpec:
     checkpoint: str
     name: str | None = None
     fmt: str = "parquet"
-    #: Files a micro-batch may write; 1 keeps it whole for readers that take one file at a time.
-    files_per_batch: int | None = None
 
 
 def with_trigger(writer: DataStreamWriter, interval: str | None, available_now: bool) -> DataStreamWriter:
@@ -57,8 +55,6 @@ def append_to_table(
     df: DataFrame, spec: StreamSpec, interval: str | None, available_now: bool, partition_by: tuple[str, ...] = ()
 ) -> StreamingQuery:
     """Append each micro-batch to a table under the spec's checkpoint."""
-    if spec.files_per_batch:
-        df = df.repartition(spec.files_per_batch)
     writer = df.writeStream.format(spec.fmt).outputMode("append").option("checkpointLocation", spec.checkpoint)
     if spec.name:
         writer = writer.queryName(spec.name)
