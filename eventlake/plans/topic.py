@@ -38,6 +38,9 @@ def topic_replay(spark: SparkSession, root: str) -> DataFrame:
     configure(spark)
     records = read_table(spark, root, RECORDS)
     decoded = decode_with_registry(records, read_table(spark, root, REGISTRY))
+    for name in (*EVENT_COLUMNS, "referrer"):
+        if name not in decoded.columns:  # no registered schema has it
+            decoded = decoded.withColumn(name, F.lit(None).cast("bigint" if dict(EVENT_FIELDS).get(name) == "long" else "string"))
     replayed = decoded.where(F.col("decoded")).select(
         "topic",
         "partition",

@@ -15,16 +15,18 @@ def subject_schemas(registry: DataFrame, subject: str = SUBJECT) -> DataFrame:
 
 
 def load_layouts(registry: DataFrame, subject: str = SUBJECT) -> dict[int, list[tuple[str, str]]]:
-    """Field layouts of a subject's schemas, keyed by schema id, read on the driver.
+    """Field layouts of the subject's schemas that can be decoded, keyed by schema id, read on the driver.
 
-    Decoding needs each layout when the plan is built. The registry holds one
-    row per schema version, so it grows with releases, not with records.
+    A schema is left out if it isn't a record of required ``string`` and ``long`` fields, or gives a field another type
+    than an earlier schema; only its own records then fail to decode. Decoding needs each layout when the plan is
+    built. The registry holds one row per schema version, so it grows with releases, not with records.
     """
-    rows = subject_schemas(registry, subject).select("schema_id", "schema_json").collect()
-    layouts = {}
+    rows = subject_schemas(registry, subject).select("schema_id", "schema_json").orderBy("schema_id").collect()
+    layouts, types = {}, {}
     for row in rows:
         spec = json.loads(row["schema_json"])
-        if spec.get("type") != "record":
-            raise ValueError(f"schema {row['schema_id']} is not a record")
-        layouts[int(row["schema_id"])] = [(f["name"], f["type"]) for f in spec["fields"]]
+        fields = [(f["name"], f["type"]) for f in spec.get("fields", [])] if spec.get("type") == "record" else []
+        if fields and all(t in ("string", "long") and types.get(name, t) == t for name, t in fields):
+            layouts[int(row["schema_id"])] = fields
+            types.update(fields)
     return layouts

@@ -9,17 +9,15 @@ probability weight / total weight, independently of the product.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 USERS = 100_000
 PRODUCTS = 10_000
 START = "2026-03-18T00:00:00Z"
 
-# A weight table is configuration: a handful of categories, never data-sized.
-MAX_CATEGORIES = 10_000
-
-
 def _draw(seed: int, field: str, i: Column, n: int) -> Column:
     """Near-uniform integer in [0, n) from (seed, field, i)."""
     return F.pmod(F.xxhash64(F.lit(seed), F.lit(field), i), F.lit(n))
@@ -31,49 +29,51 @@ def _uuid(seed: int, i: Column) -> Column:
     return F.concat_ws("-", h.substr(1, 8), h.substr(9, 4), h.substr(13, 4), h.substr(17, 4), h.substr(21, 12))
 
 
-def category_chooser(weights: list[tuple[str, int]], u: Column) -> Column:
-    """Map ``u`` in [0, total weight) to the category whose cumulative-weight interval holds it."""
-    expr = None
-    upper = 0
-    for category, weight in weights:
-        upper += int(weight)
-        cond = u < F.lit(upper)
-        expr = F.when(cond, F.lit(category)) if expr is None else expr.when(cond, F.lit(category))
-    return expr
-
-
-def load_weights(weights: DataFrame) -> list[tuple[str, int]]:
-    """The weight table on the driver, in category order, with positive weights only."""
-    rows = (
-        weights.where(F.col("weight") > 0)
-        .select("category", "weight")
-        .orderBy("category")
-        .limit(MAX_CATEGORIES + 1)
-        .collect()
-    )
-    if len(rows) > MAX_CATEGORIES:
-        raise ValueError(f"more than {MAX_CATEGORIES} categories in the weight table")
-    if not rows:
+@dataclass
+class Weights:
+    """Categories with the part of [0, ``total``) that each one holds, as long as its weight.
+
+    The range is cut into slots of ``width``, about as many as there are categories. ``parts`` has a row per category
+    and slot it reaches into: ``slot, low, high, category``.
+    """
+
+    parts: DataFrame
+    total: int
+    width: int
+
+
+def weight_ranges(weights: DataFrame) -> Weights:
+    """Ranges for a table of ``category, weight``, in category order; categories without a positive weight get none."""
+    held = weights.where("weight > 0").select("category", F.col("weight").cast("bigint").alias("weight"))
+    total, count = held.agg(F.sum("weight"), F.count(F.lit(1))).first()
+    if not total:
         raise ValueError("the weight table has no positive weight")
-    return [(r["category"], int(r["weight"])) for r in rows]
+    width = -(-total // count)
+    high = F.sum("weight").over(Window.orderBy("category", "weight").rowsBetween(Window.unboundedPreceding, 0))
+    parts = held.withColumn("high", high).selectExpr(
+        f"explode(sequence((high - weight) div {width}, (high - 1) div {width})) AS slot", "high - weight AS low", "high", "category"
+    )
+    return Weights(parts, total, width)
 
 
-def derive_events(ids: DataFrame, id_col: str, seed: int, weights: list[tuple[str, int]], start: str = START) -> DataFrame:
-    """Product views derived from a column of row numbers (batch or stream)."""
+def derive_events(ids: DataFrame, id_col: str, seed: int, weights: Weights, start: str = START, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Product views derived from a column of row numbers (batch or stream), after the columns to ``keep``."""
     i = F.col(id_col).cast("bigint")
-    total = sum(w for _, w in weights)
     start_us = F.unix_micros(F.to_timestamp(F.lit(start)))
     ts = F.timestamp_micros(start_us + i * 1000)
-    return ids.select(
+    drawn = ids.withColumn("__drawn", _draw(seed, "category", i, weights.total))
+    held = (F.expr(f"__drawn div {weights.width}") == F.col("slot")) & F.col("__drawn").between(F.col("low"), F.col("high") - 1)
+    return drawn.join(weights.parts, held).select(
+        *keep,
         _uuid(seed, i).alias("event_id"),
         (_draw(seed, "user", i, USERS) + 1).alias("user_id"),
         (_draw(seed, "product", i, PRODUCTS) + 1).alias("product_id"),
-        category_chooser(weights, _draw(seed, "category", i, total)).alias("category"),
+        "category",
         F.concat(F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"), F.lit("+00:00")).alias("event_timestamp"),
     )
 
 
-def synthetic_events(spark: SparkSession, n: int, seed: int, weights: list[tuple[str, int]], start: str = START) -> DataFrame:
+def synthetic_events(spark: SparkSession, n: int, seed: int, weights: Weights, start: str = START) -> DataFrame:
     """``n`` synthetic views, one per row number 0..n-1, timestamps ``start`` + i milliseconds."""
     return derive_events(spark.range(n), "id", seed, weights, start)
 
@@ -82,17 +82,20 @@ def synthetic_event_stream(
     spark: SparkSession,
     rows_per_batch: int | None,
     seed: int,
-    weights: list[tuple[str, int]],
+    weights: Weights,
     start: str = START,
     rows_per_second: int | None = None,
+    numbered: str | None = None,
 ) -> DataFrame:
     """The same generator as a stream, row numbers 0, 1, 2, ... in order.
 
     Give ``rows_per_batch`` for a fixed number of rows per micro-batch
-    (repeatable batches), or ``rows_per_second`` for a wall-clock rate.
+    (repeatable batches), or ``rows_per_second`` for a wall-clock rate. The
+    row number becomes a first column if ``numbered`` names it.
     """
     if rows_per_second is not None:
         ticks = spark.readStream.format("rate").option("rowsPerSecond", str(rows_per_second)).load()
     else:
         ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", str(rows_per_batch)).load()
-    return derive_events(ticks, "value", seed, weights, start)
+    name = numbered or "value"
+    return derive_events(ticks.withColumnRenamed("value", name), name, seed, weights, start, keep=(name,) if numbered else ())

@@ -20,6 +20,9 @@ from eventlake.streaming import jobs
 
 BRONZE, SILVER, GOLD_MINUTE, GOLD_CATEGORY = "bronze", "silver", "gold_events_per_minute", "gold_category_metrics"
 
+#: The tables the streams write, in the order of ``Chain.streams``.
+TABLES = (BRONZE, SILVER, GOLD_MINUTE, GOLD_CATEGORY)
+
 
 def spec(base: str, table: str) -> jobs.StreamSpec:
     """Where a stream of the chain writes: its table and its checkpoint under ``base``."""

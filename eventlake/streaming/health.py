@@ -21,7 +21,7 @@ def start_late_monitor(
     size: str = metrics.WINDOW, delay: str = metrics.DELAY,
 ) -> StreamingQuery:
     """A stream whose progress counts each silver row that gold drops as late, repeats included. It writes nothing."""
-    read = silver.observe("read", F.count(F.lit(1)).alias("rows"), F.count_if(F.col("event_time").isNull()).alias("untimed"))
+    read = silver.observe("read", F.count(F.lit(1)).alias("rows"), F.count_if(F.col("event_time").isNull()).alias("untimed"), F.max(F.unix_micros("event_time")).alias("latest"))
     timed = metrics.watermarked(read, "event_time", delay).where("event_time IS NOT NULL")
     rows = timed.select(F.window("event_time", size).alias("window"), "topic", "partition", "offset").dropDuplicates()
     with jobs.query_settings(spark, jobs.gold_settings(jobs.GOLD_STATE_PARTITIONS)):
@@ -34,18 +34,23 @@ class DeliveryHealth:
     rows_read: int
     untimed_rows: int
     late_rows: int
-    #: ISO text of the watermark after the delivery; None while no event time has been seen.
-    watermark: str | None
+    #: Microseconds since 1970; None while no event time has been seen.
+    watermark: int | None
     published_rows: int
     open_rows: int
 
 
 @dataclass
 class HealthLog:
-    """Reads the progress of a category gold stream and its late monitor, each micro-batch once."""
+    """Reads the progress of a category gold stream and its late monitor, each micro-batch once.
+
+    After a restart, give the ``watermark`` that was logged last.
+    """
 
     gold: StreamingQuery
     monitor: StreamingQuery
+    watermark: int | None = None
+    delay_seconds: int = 60
     _seen: dict[str, int] = field(default_factory=dict)
 
     def _new(self, stream: StreamingQuery) -> list[dict]:
@@ -58,12 +63,13 @@ class HealthLog:
         """Sums over all micro-batches since the last call. Call it once the streams have processed a delivery."""
         gold, monitor = self._new(self.gold), self._new(self.monitor)
         read = [p["observedMetrics"]["read"] for p in monitor if "read" in p["observedMetrics"] and p["numInputRows"]]
-        mark = max((p["eventTime"].get("watermark", "") for p in gold), default="")
+        marks = [r["latest"] - self.delay_seconds * 1_000_000 for r in read if r["latest"] is not None]
+        self.watermark = max([*marks, *([] if self.watermark is None else [self.watermark])], default=None)
         return DeliveryHealth(
             rows_read=sum(r["rows"] for r in read),
             untimed_rows=sum(r["untimed"] for r in read),
             late_rows=sum(s["numRowsDroppedByWatermark"] for p in monitor for s in p["stateOperators"]),
-            watermark=mark if mark > "1970-01-01T00:00:00.000Z" else None,
+            watermark=self.watermark,
             published_rows=sum(s["numRowsRemoved"] for p in gold for s in p["stateOperators"]),
             open_rows=gold[-1]["stateOperators"][0]["numRowsTotal"] if gold else 0,
         )

@@ -51,6 +51,11 @@ def with_trigger(writer: DataStreamWriter, interval: str | None, available_now:
     return writer
 
 
+def trigger_seconds(query: StreamingQuery) -> float:
+    """Seconds between the micro-batches a running query starts; 0 if it starts them as soon as rows have arrived."""
+    return query._jsq.streamingQuery().trigger().intervalMs() / 1000
+
+
 def append_to_table(
     df: DataFrame, spec: StreamSpec, interval: str | None, available_now: bool, partition_by: tuple[str, ...] = ()
 ) -> StreamingQuery:

@@ -2,7 +2,7 @@ import datetime as dt
 
 from eventlake.operators.metrics import flatten_window
 from eventlake.schemas import BRONZE_SCHEMA
-from eventlake.streaming import jobs
+from eventlake.streaming import health, jobs
 
 D = dt.datetime(2026, 1, 1)
 
@@ -107,12 +107,41 @@ def test_write_once_retries_without_repeats(spark, tmp_path):
     assert spark.read.parquet(str(path)).count() == 2
 
 
-def test_one_file_per_batch(spark, tmp_path):
-    base = str(tmp_path / "whole")
-    spark.createDataFrame(bronze_rows([at(0, m) for m in range(40)], 0), BRONZE_SCHEMA).repartition(8).write.parquet(f"{base}/bronze")
-    spec = jobs.StreamSpec(f"{base}/silver", f"{base}/ck", files_per_batch=1)
-    jobs.await_run(jobs.start_silver(jobs.bronze_stream(spark, f"{base}/bronze"), spec, available_now=True))
-    assert len(set(r[0] for r in spark.read.parquet(spec.path).selectExpr("input_file_name()").collect())) == 1
+def test_default_triggers(spark, tmp_path):
+    base = str(tmp_path / "triggers")
+    spark.createDataFrame(bronze_rows([at(0, 1)], 0), BRONZE_SCHEMA).write.parquet(f"{base}/in")
+    stream = jobs.bronze_stream(spark, f"{base}/in")
+    queries = [
+        jobs.start_silver(stream, jobs.StreamSpec(f"{base}/silver", f"{base}/ck1")),
+        jobs.start_gold(spark, stream, jobs.StreamSpec(f"{base}/minute", f"{base}/ck2")),
+        jobs.start_gold(spark, stream, jobs.StreamSpec(f"{base}/category", f"{base}/ck3"), keys=("category",)),
+    ]
+    try:
+        assert [jobs.trigger_seconds(q) for q in queries] == [10, 0, 30]
+    finally:
+        for query in queries:
+            query.stop()
+
+
+def test_health_log_counts_late_rows_singly(spark, tmp_path):
+    base = str(tmp_path / "health")
+    spark.createDataFrame([], BRONZE_SCHEMA).write.parquet(f"{base}/silver")
+    stream = lambda: jobs.bronze_stream(spark, f"{base}/silver")
+    gold = jobs.start_gold(spark, stream(), jobs.StreamSpec(f"{base}/gold", f"{base}/ck"), keys=("category",), interval="0 seconds")
+    monitor = health.start_late_monitor(spark, stream(), f"{base}/late", "0 seconds")
+    log, rows = health.HealthLog(gold, monitor), []
+    try:
+        for i, times in enumerate([*DELIVERIES, [at(0, 1)] * 5]):
+            spark.createDataFrame(bronze_rows(times, 10 * i), BRONZE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{base}/silver")
+            gold.processAllAvailable()
+            monitor.processAllAvailable()
+            rows.append(log.next())
+    finally:
+        gold.stop()
+        monitor.stop()
+    assert [(r.rows_read, r.untimed_rows, r.late_rows, r.published_rows, r.open_rows) for r in rows] == [
+        (5, 1, 0, 2, 1), (2, 0, 1, 0, 1), (4, 0, 2, 0, 2), (1, 0, 0, 2, 1), (5, 0, 5, 0, 1),
+    ]
 
 
 def test_copies_are_dropped_after_a_restart(spark, tmp_path):

@@ -1,6 +1,10 @@
+import json
 import math
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from eventlake.plans import bronze, topic
 from eventlake.schemas import EVENT_FIELDS
 from tests import avro_reference as ref
@@ -119,3 +123,21 @@ def test_records_decode_among_very_many_schemas(spark, root):
     records = spark.read.parquet(os.path.join(root, "topic_records.parquet"))
     decoded = topic.decode_with_registry(records, many)
     assert decoded.where("decoded").count() == topic.decode_with_registry(records, registry).where("decoded").count()
+
+
+@pytest.mark.parametrize("extra", [None, {"name": "referrer", "type": ["null", "string"]}, {"name": "user_id", "type": "string"}])
+def test_replay_with_other_registries(spark, root, tmp_path, extra):
+    """Only version 1 registered, or a second version that can't be decoded: its records are rejected, the others stay."""
+    spark.read.parquet(os.path.join(root, "topic_records.parquet")).write.parquet(str(tmp_path / "topic_records.parquet"))
+    registry = spark.read.parquet(os.path.join(root, "schema_versions.parquet"))
+    kept = registry.where("schema_id = 1")
+    if extra:
+        schema = json.dumps({"type": "record", "name": "v2", "fields": [extra]})
+        kept = kept.unionByName(registry.where("schema_id = 2").withColumn("schema_json", F.lit(schema)))
+    kept.write.parquet(str(tmp_path / "schema_versions.parquet"))
+    replay = topic.topic_replay(spark, str(tmp_path))
+    want = topic.topic_replay(spark, root).where("schema_id = 1")
+    assert replay.columns == want.columns and replay.count() == want.count() > 0
+    assert replay.exceptAll(want).isEmpty()
+    reasons = {r["reason"] for r in topic.undecodable_records(spark, str(tmp_path)).collect()}
+    assert {"unknown_schema", "bad_body"} <= reasons
