@@ -99,10 +99,13 @@ def _softmax(z: np.ndarray) -> np.ndarray:
 
 
 def fit(vectors: DataFrame, parts: int, sample: int = 20_000) -> np.ndarray:
-    """The classifier, fitted to at most ``sample`` vectors picked by a hash of their ids."""
+    """The classifier, fitted to at most ``sample`` vectors picked by a hash of their ids.
+
+    Vectors that fit into one block stay together, as comparing them all costs no more than choosing among them.
+    """
     picked = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).toArrow().to_pandas()
     x = _matrix(picked["vector"])
-    if len(x) <= max(parts, 11):
+    if len(x) <= max(parts, BLOCK):
         return np.zeros((x.shape[1] + 1, 1))
     return train_classifier(x, balanced_partition(x, neighbour_graph(x), parts), parts)
 
@@ -114,11 +117,14 @@ def _best(q: np.ndarray, ids: np.ndarray, x: np.ndarray, own: np.ndarray, k: int
     distinct, which = np.unique(x[order], axis=0, return_inverse=True)
     members = np.argsort(which.ravel(), kind="stable")
     starts = np.searchsorted(which.ravel()[members], np.arange(len(distinct) + 1))
+    length = np.linalg.norm(distinct, axis=1).max()
     for at in range(0, len(q), 256):
         scores = q[at : at + 256] @ distinct.T
-        take = min(k + 8, len(distinct))  # a few more, as the last bits of a matrix product vary
-        near = np.argpartition(-scores, take - 1, axis=1)[:, :take]
-        for i, columns in enumerate(near):
+        last = max(len(distinct) - k - 1, 0)  # the query's own vector may be among the best
+        bar = np.partition(scores, last, axis=1)[:, last]
+        doubt = 1e-12 * length * np.linalg.norm(q[at : at + 256], axis=1)  # the last bits of a matrix product vary
+        for i, row in enumerate(scores):
+            columns = np.flatnonzero(row >= bar[i] - doubt[i])
             exact = (distinct[columns] * q[at + i]).sum(axis=1)
             rows = [members[starts[c] : starts[c + 1]][: k + 1] for c in columns]
             found, score = ids[np.concatenate(rows)], np.repeat(exact, [len(r) for r in rows])

@@ -1,8 +1,9 @@
 """Log-probabilities of documents under a log-bilinear language model.
 
-The model predicts each word from the two before it. The probability of a word is a product of choices on the way to it
-through a Huffman tree, so it needs no sum over all words, and a larger vocabulary costs little. Tasks train on every
-word of their own part of the corpus from the same start. Each vector is then averaged over the tasks that used it.
+The model predicts each word from the two before it. It learns by telling the words that follow from noise words, which
+costs the same for any vocabulary. Words are dealt into classes; the probability of a word is that of its class times
+that of the word within it, each normalised over all choices. Tasks train on every word of their own part of the
+corpus from the same start. Each vector is then averaged over the tasks that used it.
 
 The number of words with vectors of their own grows with the square root of the corpus. All rarer words are dealt over
 groups by their hash. A group has vectors like a word, and a word's share of its group follows its count.
@@ -14,6 +15,7 @@ are joined with the table.
 from __future__ import annotations
 
 import math
+from copy import copy
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,8 +33,11 @@ END = np.uint64(0)
 #: Numbers per vector; the last one of a context is always 1, so that of a choice is its bias.
 WIDTH = 16
 
-#: Tokens trained or scored at once.
-STEP = 1024
+#: Tokens trained at once.
+STEP = 2048
+
+#: Noise words, and noise classes, that each step tells from the true ones.
+NOISE = 64
 
 #: Vectors per row of a table of models.
 PIECE = 8192
@@ -95,139 +100,149 @@ def _contexts(symbols: np.ndarray, ends: np.ndarray, end_symbol: int) -> tuple[n
     return two, one
 
 
-class Tree:
-    """A Huffman tree over symbols: the choices on the way to each, and the side (1 or -1) taken at each choice."""
-
-    def __init__(self, frequency: np.ndarray):
-        n = len(frequency)
-        order = np.argsort(frequency, kind="stable")
-        weight = (frequency[order] + 1).tolist()
-        above, side = np.zeros(2 * n - 1, np.int64), np.ones(2 * n - 1, np.float32)
-        leaf, inner, bias = 0, n, np.zeros(n, np.float32)
-        for new in range(n, 2 * n - 1):
-            pair = []
-            for _ in range(2):
-                if leaf < n and (inner >= new or weight[leaf] <= weight[inner]):
-                    pair.append(leaf)
-                    leaf += 1
-                else:
-                    pair.append(inner)
-                    inner += 1
-            above[pair], side[pair[0]] = new, -1
-            weight.append(weight[pair[0]] + weight[pair[1]])
-            bias[new - n] = math.log(weight[pair[1]] / weight[pair[0]])
-        self.bias = bias
-        steps, at, symbols = [], np.arange(n), order
-        while (below := at < 2 * n - 2).any():
-            at, symbols = at[below], symbols[below]
-            steps.append((symbols, above[at] - n, side[at]))
-            at = above[at]
-        self.length = np.bincount(np.concatenate([s[0] for s in steps]), minlength=n) if steps else np.zeros(n, np.int64)
-        self.start = np.cumsum(self.length) - self.length
-        self.choice, self.side = np.zeros(self.length.sum(), np.int32), np.zeros(self.length.sum(), np.float32)
-        for depth, (symbols, choice, side) in enumerate(steps):
-            self.choice[self.start[symbols] + depth], self.side[self.start[symbols] + depth] = choice, side
-
-    def ways(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Choices and sides for all ``symbols`` in a row, the place in ``symbols`` of each, and where each way begins."""
-        n = self.length[symbols]
-        first = np.cumsum(n) - n
-        at = np.repeat(self.start[symbols] - first, n) + np.arange(n.sum())
-        return self.choice[at], self.side[at], np.repeat(np.arange(len(symbols)), n), first
+def _spans(symbols: int) -> int:
+    """Symbols of a class: about the square root of all, so that choosing the class and the symbol cost the same."""
+    return max(math.isqrt(symbols), 1)
 
 
 class Bilinear:
-    """Vectors of the contexts two words and one word back, and of the choices in the tree, one below the other."""
+    """Vectors of the contexts two words and one word back, of the words to predict, and of their classes.
+
+    A class holds ``span`` symbols of similar frequency. The last number of a predicted vector is its bias.
+    """
 
-    def __init__(self, tree: Tree, seed: int = 0):
-        self.tree, self.n = tree, len(tree.length)
-        self.vectors = np.random.default_rng(seed).normal(0, 0.1, (3 * self.n, WIDTH)).astype(np.float32)
-        self.vectors[2 * self.n :, -1] = tree.bias
-        self.used = np.zeros(3 * self.n)
+    def __init__(self, frequency: np.ndarray, seed: int = 0):
+        self.n, self.span = len(frequency), _spans(len(frequency))
+        share = (frequency + 1.0) / (frequency + 1.0).sum()
+        classes = np.add.reduceat(share, np.arange(0, self.n, self.span))
+        self.classes = len(classes)
+        self.random = np.random.default_rng(seed)
+        self.vectors = self.random.normal(0, 0.1, (3 * self.n + self.classes, WIDTH)).astype(np.float32)
+        self.expected = np.log(np.concatenate((share, classes))).astype(np.float32)
+        self.vectors[2 * self.n :, -1] = self.expected
+        self.upto = np.cumsum(share), np.cumsum(classes)
+        self.used = np.zeros(len(self.vectors))
+        self.squares = np.full(self.vectors.shape, 1e-3, np.float32)
+
+    def copy(self, seed: int) -> Bilinear:
+        """The same model, unused so far and with noise of its own."""
+        other = copy(self)
+        other.vectors, other.squares, other.used = self.vectors.copy(), self.squares.copy(), np.zeros(len(self.used))
+        other.random = np.random.default_rng(seed)
+        return other
 
     def _context(self, far: np.ndarray, near: np.ndarray) -> np.ndarray:
         context = self.vectors.take(far, 0) + self.vectors.take(self.n + near, 0)
         context[:, -1] = 1
         return context
 
-    def _add(self, rows: np.ndarray, change: np.ndarray, rate: float) -> None:
-        before = self.used[rows]
-        np.add.at(self.used, rows, 1.0)
-        now = self.used[rows]
-        change *= (rate / (np.sqrt(now) + rate * (now - before))).astype(np.float32)[:, None]  # at most the mean change in all
-        np.add.at(self.vectors.reshape(-1), (rows[:, None] * WIDTH + np.arange(WIDTH)).ravel(), change.ravel())
-
-    def train(self, far: np.ndarray, near: np.ndarray, word: np.ndarray, rate: float = 0.3) -> None:
-        """One pass of gradient steps over all tokens; vectors used often move less and less."""
-        if self.n == 1:
-            return
+    def _contrast(self, context: np.ndarray, true: np.ndarray, upto: np.ndarray, first: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Tell the ``true`` rows from noise that all tokens share; rows to change, their gradients and the context's."""
+        noise = first + np.minimum(np.searchsorted(upto, self.random.random(NOISE)), len(upto) - 1)
+        odds = self.expected + np.float32(math.log(NOISE))  # of noise, less than the true one's by the number of noise words
+        right, wrong = self.vectors.take(true, 0), self.vectors.take(noise, 0)
+        pull = 1 / (1 + np.exp(np.einsum("ij,ij->i", context, right) - odds[true - 2 * self.n]))[:, None]
+        push = -1 / (1 + np.exp(odds[noise - 2 * self.n] - context @ wrong.T))
+        return np.concatenate((true, noise)), np.concatenate((pull * context, push.T @ context)), pull * right + push @ wrong
+
+    def train(self, far: np.ndarray, near: np.ndarray, word: np.ndarray, rate: float = 0.1) -> None:
+        """One pass of noise-contrastive steps over all tokens; vectors that changed a lot change less and less."""
         for at in range(0, len(word), STEP):
-            f, c = far[at : at + STEP], near[at : at + STEP]
-            choice, side, token, first = self.tree.ways(word[at : at + STEP])
-            context = self._context(f, c).take(token, 0)
-            rows = 2 * self.n + choice.astype(np.int64)
-            chosen = self.vectors.take(rows, 0)
-            z = np.minimum(side * np.einsum("ij,ij->i", context, chosen), 80)
-            pull = (side / (1 + np.exp(z)))[:, None]
-            back = np.add.reduceat(pull * chosen, first)
+            f, c, w = far[at : at + STEP], near[at : at + STEP], word[at : at + STEP]
+            context = self._context(f, c)
+            words, of_words, back = self._contrast(context, 2 * self.n + w, self.upto[0], 2 * self.n)
+            classes, of_classes, more = self._contrast(context, 3 * self.n + w // self.span, self.upto[1], 3 * self.n)
+            back += more
             back[:, -1] = 0
-            self._add(rows, pull * context, rate)
-            self._add(np.concatenate((f, self.n + c)), np.concatenate((back, back)), rate)
+            rows = np.concatenate((f, self.n + c, words, classes))
+            order = np.argsort(rows, kind="stable")
+            rows = rows[order]
+            first = np.flatnonzero(np.diff(rows, prepend=-1))
+            change = np.add.reduceat(np.concatenate((back, back, of_words, of_classes))[order], first)
+            rows, times = rows[first], np.diff(np.append(first, len(rows)))
+            self.used[rows] += times
+            squares = self.squares[rows] + change * change
+            self.squares[rows] = squares
+            self.vectors[rows] += np.float32(rate) * change / np.sqrt(squares)
+
+    def _chosen(self, context: np.ndarray, first: int, last: int, chosen: np.ndarray) -> np.ndarray:
+        """Log-probability of each ``chosen`` row among the rows from ``first`` to ``last``."""
+        scores = context @ self.vectors[first:last].T
+        scores -= scores.max(1, keepdims=True)
+        return scores[np.arange(len(chosen)), chosen - first] - np.log(np.exp(scores).sum(1))
 
     def log_probabilities(self, far: np.ndarray, near: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """Of each word's class, and of the word within it; over all words they sum to 1."""
         out = np.zeros(len(word))
-        for at in range(0, len(word) if self.n > 1 else 0, STEP):
-            choice, side, token, first = self.tree.ways(word[at : at + STEP])
-            context = self._context(far[at : at + STEP], near[at : at + STEP]).take(token, 0)
-            z = side * np.einsum("ij,ij->i", context, self.vectors.take(2 * self.n + choice, 0))
-            out[at : at + STEP] = np.add.reduceat(np.minimum(z, 0) - np.log(1 + np.exp(-np.abs(z))), first)
+        kind = word // self.span
+        order = np.argsort(kind, kind="stable")
+        cuts = np.searchsorted(kind[order], np.arange(self.classes + 1))
+        for c in range(self.classes):
+            first = 2 * self.n + c * self.span
+            for at in range(cuts[c], cuts[c + 1], 8 * STEP):
+                own = order[at : min(at + 8 * STEP, cuts[c + 1])]
+                context = self._context(far[own], near[own])
+                out[own] = self._chosen(context, first, min(first + self.span, 3 * self.n), 2 * self.n + word[own])
+                out[own] += self._chosen(context, 3 * self.n, 3 * self.n + self.classes, 3 * self.n + kind[own])
         return out
 
 
-def _pieces(trainer: int, rows: np.ndarray, used: np.ndarray, vectors: np.ndarray) -> Iterator[pd.DataFrame]:
+def _pieces(trainer: int, rows: np.ndarray, used: np.ndarray, state: np.ndarray) -> Iterator[pd.DataFrame]:
     """Sorted ``rows`` of a model, ``PIECE`` neighbours at most in each row of the table."""
     cuts = np.flatnonzero(np.diff(rows // PIECE)) + 1
-    for r, u, v in zip(np.split(rows, cuts), np.split(used, cuts), np.split(vectors, cuts)):
+    for r, u, v in zip(np.split(rows, cuts), np.split(used, cuts), np.split(state, cuts)):
         if len(r):
-            yield pd.DataFrame({"piece": [r[0] // PIECE], "trainer": [trainer], "rows": [r.astype(np.int64).tobytes()], "used": [u.astype(np.float64).tobytes()], "vectors": [v.astype(np.float32).tobytes()]})
+            yield pd.DataFrame({"piece": [r[0] // PIECE], "trainer": [trainer], "rows": [r.astype(np.int64).tobytes()], "used": [u.astype(np.float64).tobytes()], "state": [v.astype(np.float32).tobytes()]})
 
 
 def _average(models: pd.DataFrame) -> pd.DataFrame:
     """One piece of several models as one: each vector is the mean by how often each model used it."""
     piece = int(models["piece"].iloc[0])
-    used, total = np.zeros(PIECE), np.zeros((PIECE, WIDTH))
-    for r, u, v in zip(models["rows"], models["used"], models["vectors"]):
+    used, total = np.zeros(PIECE), np.zeros((PIECE, 2 * WIDTH))
+    for r, u, v in zip(models["rows"], models["used"], models["state"]):
         at, times = np.frombuffer(r, np.int64) - piece * PIECE, np.frombuffer(u)
         used[at] += times
-        total[at] += times[:, None] * np.frombuffer(v, np.float32).reshape(-1, WIDTH)
+        total[at] += times[:, None] * np.frombuffer(v, np.float32).reshape(-1, 2 * WIDTH)
     at = np.flatnonzero(used)
     return next(_pieces(int(models["trainer"].iloc[0]) // 64, at + piece * PIECE, used[at], total[at] / used[at, None]))
 
 
-def _train(texts: DataFrame, vocabulary: Vocabulary) -> Bilinear:
-    """Average of the models that tasks train on all tokens of their texts."""
-    tree = Tree(vocabulary.frequency)
-    shared = texts.sparkSession.sparkContext.broadcast((vocabulary, tree))
-    columns = "piece long, trainer long, rows binary, used binary, vectors binary"
+def _train_on(texts: DataFrame, vocabulary: Vocabulary, model: Bilinear) -> None:
+    """Let tasks train copies of the model on all tokens of their texts, and give it the average of these."""
+    shared = texts.sparkSession.sparkContext.broadcast((vocabulary, model))
+    columns = "piece long, trainer long, rows binary, used binary, state binary"
 
     def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, tree = shared.value
-        model = Bilinear(tree)
+        known, start = shared.value
+        task = TaskContext.get().partitionId()
+        own = start.copy(seed=task)
         end = int(known.look_up(np.array([END]))[0][0])
         for batch in batches:
             for _, part in chunks(batch["text"]):
                 words, ends = _tokens(part)
                 symbols = known.look_up(words)[0]
-                model.train(*_contexts(symbols, ends, end), symbols)
-        rows = np.flatnonzero(model.used)
-        yield from _pieces(TaskContext.get().partitionId(), rows, model.used[rows], model.vectors[rows])
+                own.train(*_contexts(symbols, ends, end), symbols)
+        rows = np.flatnonzero(own.used)
+        yield from _pieces(task, rows, own.used[rows], np.hstack((own.vectors[rows], own.squares[rows])))
 
     models = saved(texts.select("text").mapInPandas(train, columns), "neural-models")
     while (models.agg(F.max("trainer")).first()[0] or 0) > 0:  # 64 at a time, so no task holds many
         models = saved(models.groupBy("piece", F.floor(F.col("trainer") / 64)).applyInPandas(_average, columns), "neural-models")
-    model = Bilinear(tree)
-    for row in models.select("rows", "vectors").toLocalIterator():
-        model.vectors[np.frombuffer(row["rows"], np.int64)] = np.frombuffer(row["vectors"], np.float32).reshape(-1, WIDTH)
+    for row in models.select("rows", "state").toLocalIterator():
+        at, state = np.frombuffer(row["rows"], np.int64), np.frombuffer(row["state"], np.float32).reshape(-1, 2 * WIDTH)
+        model.vectors[at], model.squares[at] = state[:, :WIDTH], state[:, WIDTH:]
+    shared.unpersist()
+
+
+def _train(texts: DataFrame, vocabulary: Vocabulary) -> Bilinear:
+    """A model trained once on every token.
+
+    Tasks start from the average of what all have learned so far: after an eighth of the texts, and after half of them.
+    """
+    model = Bilinear(vocabulary.frequency)
+    turn = F.pmod(F.xxhash64("text"), F.lit(8))
+    for first, last in ((0, 0), (1, 3), (4, 7)):
+        _train_on(texts.filter(turn.between(first, last)), vocabulary, model)
     return model
 
 
@@ -243,7 +258,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
     not learned from. A NULL or empty text consists of the end token alone. Repeated rows each keep their row. An empty
     table gives no rows.
     """
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), held_out(F.col("doc_id")).alias("held_out"))
+    kind = docs.schema["doc_id"].dataType
+    docs = docs.select(F.col("doc_id").cast("string"), F.coalesce("text", F.lit("")).alias("text"), held_out(F.col("doc_id")).alias("held_out"))
     training = docs.filter("NOT held_out")
     counts = saved(count_words(training), "neural-counts")
     total, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
@@ -281,9 +297,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
                 rows["rare"] = np.split(words[missing].view(np.int64), cuts)
                 yield rows
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
     keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
-    columns = f"doc_id {kind}, held_out boolean, row_key long, n_tokens long, n_known long, base_score double, score double, rare array<long>"
+    columns = "doc_id string, held_out boolean, row_key long, n_tokens long, n_known long, base_score double, score double, rare array<long>"
     rows = saved(keyed.mapInPandas(score, columns), "neural-scores")
     if types > len(words):
         rare = rows.filter(F.size("rare") > 0).dropDuplicates(["row_key"]).select("row_key", F.explode("rare").alias("word"))
@@ -293,6 +308,6 @@ def score_documents(docs: DataFrame) -> DataFrame:
         rows = rows.withColumns({"more": F.lit(0), "gain": F.lit(0.0)})
     gain = F.coalesce("gain", F.lit(0.0))
     return rows.select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
+        F.col("doc_id").cast(kind), "held_out", "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"), (F.col("base_score") + gain).alias("base_score"), (F.col("score") + gain).alias("score"),
     )

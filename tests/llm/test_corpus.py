@@ -3,6 +3,7 @@
 import collections
 import hashlib
 import io
+import math
 import random
 import re
 import zipfile
@@ -170,12 +171,30 @@ def test_rare_scripts_are_told_from_junk(spark):
 
 
 def test_neural_model_is_normalised():
-    model = neural.Bilinear(neural.Tree(np.arange(1, 20.0)))
+    model = neural.Bilinear(np.arange(19, 0, -1.0))
     words = np.arange(19)
+    model.train(np.tile(words, 50), np.tile(words[::-1], 50), np.repeat(words, 50))
     for a, b in ((0, 0), (3, 7)):
         assert np.exp(model.log_probabilities(np.full(19, a), np.full(19, b), words)).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_word_counts_and_base_scores(spark):
+    draw = random.Random(4)
+    texts = [None, "", " ", "never seen"] + [" ".join(draw.choice("aAbé") + str(int(draw.paretovariate(0.7))) for _ in range(draw.randrange(80))) for _ in range(200)]
+    docs = [(2**60 + i, t) for i, t in enumerate(texts)]
+    held = {i for i, _ in docs if zlib.crc32(str(i).encode()) % 7 == 2}
+    tokens = {i: [low(w) for w in re.findall(r"[^\x20\x09-\x0D]+", t or "")] + [None] for i, t in docs}
+    counts = collections.Counter(w for i in tokens if i not in held for w in tokens[i])
+    rows = neural.score_documents(spark.createDataFrame(docs + [(None, "a1")], "doc_id long, text string")).collect()
+    counts.update(["a1", None])
+    got = {r.doc_id: r for r in rows}
+    assert len(rows) == len(docs) + 1 and got[None].n_known == 2
+    for i, words in tokens.items():
+        base = sum(math.log10((counts[w] + 1) / (counts.total() + len(counts) + 1)) for w in words)
+        assert (got[i].held_out, got[i].n_tokens, got[i].n_known) == (i in held, len(words), sum(counts[w] > 0 for w in words))
+        assert got[i].train_tokens == counts.total() and got[i].base_score == pytest.approx(base)
+
+
 def test_neural_model_learns_rare_words_from_their_context(spark):
     """Each of 2,000 rare words is followed by one of two words, and only its own vector can tell by which."""
     rng = random.Random(1)
@@ -194,7 +213,15 @@ def test_words_with_vectors_grow_with_the_corpus():
     assert neural.known_words(10**6, 10**6)[0] * 9 < neural.known_words(10**8, 10**7)[0]
 
 
-def test_neighbours_reach_the_promised_recall(spark):
+def test_equally_near_vectors_are_ranked_by_id(spark):
+    rows = [(i, [1.0, float(i // 2), float(i % 7)]) for i in range(200)] + [(1000, [1.0, 0.0, 0.0])]
+    vectors = neighbours.usable(spark.createDataFrame(rows, "vec_id long, embedding array<float>").repartition(4))
+    got = neighbours.search(vectors, vectors.where("vec_id = 1000")).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in got] == [(i, 1.0) for i in range(20)]
+
+
+def test_neighbours_reach_the_promised_recall(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK", 500)  # several partitions and blocks
     x = np.random.default_rng(1).normal(size=(3000, 16)).astype(np.float32)
     x[5:30] = x[5]
     odd = [(9001, None), (9002, [0.0] * 16), (9003, [float("nan")] * 16), (9004, [None] * 16)]
