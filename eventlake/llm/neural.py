@@ -192,25 +192,25 @@ def _pieces(trainer: int, rows: np.ndarray, used: np.ndarray, state: np.ndarray)
     cuts = np.flatnonzero(np.diff(rows // PIECE)) + 1
     for r, u, v in zip(np.split(rows, cuts), np.split(used, cuts), np.split(state, cuts)):
         if len(r):
-            yield pd.DataFrame({"piece": [r[0] // PIECE], "trainer": [trainer], "rows": [r.astype(np.int64).tobytes()], "used": [u.astype(np.float64).tobytes()], "state": [v.astype(np.float32).tobytes()]})
+            yield pd.DataFrame({"piece": [r[0] // PIECE], "trainer": [trainer], "places": [(r % PIECE).astype(np.uint16).tobytes()], "used": [u.astype(np.float32).tobytes()], "state": [v.astype(np.float16).tobytes()]})
 
 
 def _average(models: pd.DataFrame) -> pd.DataFrame:
     """One piece of several models as one: each vector is the mean by how often each model used it."""
     piece = int(models["piece"].iloc[0])
     used, total = np.zeros(PIECE), np.zeros((PIECE, 2 * WIDTH))
-    for r, u, v in zip(models["rows"], models["used"], models["state"]):
-        at, times = np.frombuffer(r, np.int64) - piece * PIECE, np.frombuffer(u)
+    for r, u, v in zip(models["places"], models["used"], models["state"]):
+        at, times = np.frombuffer(r, np.uint16), np.frombuffer(u, np.float32)
         used[at] += times
-        total[at] += times[:, None] * np.frombuffer(v, np.float32).reshape(-1, 2 * WIDTH)
+        total[at] += times[:, None] * np.frombuffer(v, np.float16).reshape(-1, 2 * WIDTH)
     at = np.flatnonzero(used)
     return next(_pieces(int(models["trainer"].iloc[0]) // 64, at + piece * PIECE, used[at], total[at] / used[at, None]))
 
 
-def _train_on(texts: DataFrame, vocabulary: Vocabulary, model: Bilinear) -> None:
-    """Let tasks train copies of the model on all tokens of their texts, and give it the average of these."""
+def _train_on(texts: DataFrame, tasks: int, vocabulary: Vocabulary, model: Bilinear) -> None:
+    """Let up to ``tasks`` tasks each train a copy of the model on all tokens of their texts; average these into it."""
     shared = texts.sparkSession.sparkContext.broadcast((vocabulary, model))
-    columns = "piece long, trainer long, rows binary, used binary, state binary"
+    columns = "piece long, trainer long, places binary, used binary, state binary"
 
     def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known, start = shared.value
@@ -223,26 +223,31 @@ def _train_on(texts: DataFrame, vocabulary: Vocabulary, model: Bilinear) -> None
                 symbols = known.look_up(words)[0]
                 own.train(*_contexts(symbols, ends, end), symbols)
         rows = np.flatnonzero(own.used)
-        yield from _pieces(task, rows, own.used[rows], np.hstack((own.vectors[rows], own.squares[rows])))
+        yield from _pieces(task, rows, own.used[rows], np.hstack((own.vectors[rows], np.sqrt(own.squares[rows]))))
 
-    models = saved(texts.select("text").mapInPandas(train, columns), "neural-models")
-    while (models.agg(F.max("trainer")).first()[0] or 0) > 0:  # 64 at a time, so no task holds many
+    models, trainers = texts.select("text").mapInPandas(train, columns), tasks
+    while trainers:  # 64 at a time, so no task holds many
         models = saved(models.groupBy("piece", F.floor(F.col("trainer") / 64)).applyInPandas(_average, columns), "neural-models")
-    for row in models.select("rows", "state").toLocalIterator():
-        at, state = np.frombuffer(row["rows"], np.int64), np.frombuffer(row["state"], np.float32).reshape(-1, 2 * WIDTH)
-        model.vectors[at], model.squares[at] = state[:, :WIDTH], state[:, WIDTH:]
+        trainers = (trainers - 1) // 64
+    for row in models.toLocalIterator():
+        at = np.frombuffer(row["places"], np.uint16).astype(np.int64) + row["piece"] * PIECE
+        state = np.frombuffer(row["state"], np.float16).reshape(-1, 2 * WIDTH).astype(np.float32)
+        model.vectors[at], model.squares[at] = state[:, :WIDTH], state[:, WIDTH:] ** 2
     shared.unpersist()
 
 
-def _train(texts: DataFrame, vocabulary: Vocabulary) -> Bilinear:
+def _train(texts: DataFrame, vocabulary: Vocabulary, tokens: int) -> Bilinear:
     """A model trained once on every token.
 
     Tasks start from the average of what all have learned so far: after an eighth of the texts, and after half of them.
+    Only so many tasks train that their models together are no larger than the texts.
     """
     model = Bilinear(vocabulary.frequency)
+    trainers = tokens // (36 * model.n)  # about 6 bytes a token, and 72 for each of three vectors a symbol
     turn = F.pmod(F.xxhash64("text"), F.lit(8))
     for first, last in ((0, 0), (1, 3), (4, 7)):
-        _train_on(texts.filter(turn.between(first, last)), vocabulary, model)
+        tasks = max(trainers * (last - first + 1) // 8, 1)
+        _train_on(texts.filter(turn.between(first, last)).coalesce(tasks), tasks, vocabulary, model)
     return model
 
 
@@ -273,7 +278,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     vocabulary = Vocabulary(words, n, known, group_words)
     base_log = np.log10(total + types + 1)
     group_log = np.log10(group_words + group_types + 1)  # one part stays for words never seen
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, _train(training, vocabulary)))
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, _train(training, vocabulary, total)))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         vocabulary, model = shared.value
