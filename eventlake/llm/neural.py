@@ -36,6 +36,9 @@ WIDTH = 16
 #: Tokens trained at once.
 STEP = 2048
 
+#: Tokens scored at once; their scores against a class stay in a processor's cache.
+SCORED = 128
+
 #: Noise words, and noise classes, that each step tells from the true ones.
 NOISE = 64
 
@@ -167,9 +170,17 @@ class Bilinear:
 
     def _chosen(self, context: np.ndarray, first: int, last: int, chosen: np.ndarray) -> np.ndarray:
         """Log-probability of each ``chosen`` row among the rows from ``first`` to ``last``."""
-        scores = context @ self.vectors[first:last].T
-        scores -= scores.max(1, keepdims=True)
-        return scores[np.arange(len(chosen)), chosen - first] - np.log(np.exp(scores).sum(1))
+        choices, ones = self.vectors[first:last].T.copy(), np.ones(last - first, np.float32)
+        total = np.empty(len(chosen), np.float32)
+        with np.errstate(over="ignore"):
+            for at in range(0, len(chosen), SCORED):
+                scores = context[at : at + SCORED] @ choices
+                total[at : at + SCORED] = np.exp(scores, out=scores) @ ones
+        own = np.einsum("ij,ij->i", context, self.vectors[chosen])
+        for i in np.flatnonzero(~((total > 1e-30) & (total < 1e30))):  # beyond single precision
+            scores = context[i].astype(np.float64) @ choices
+            own[i], total[i] = own[i] - scores.max(), np.exp(scores - scores.max()).sum()
+        return own - np.log(total)
 
     def log_probabilities(self, far: np.ndarray, near: np.ndarray, word: np.ndarray) -> np.ndarray:
         """Of each word's class, and of the word within it; over all words they sum to 1."""
@@ -179,11 +190,10 @@ class Bilinear:
         cuts = np.searchsorted(kind[order], np.arange(self.classes + 1))
         for c in range(self.classes):
             first = 2 * self.n + c * self.span
-            for at in range(cuts[c], cuts[c + 1], 8 * STEP):
-                own = order[at : min(at + 8 * STEP, cuts[c + 1])]
-                context = self._context(far[own], near[own])
-                out[own] = self._chosen(context, first, min(first + self.span, 3 * self.n), 2 * self.n + word[own])
-                out[own] += self._chosen(context, 3 * self.n, 3 * self.n + self.classes, 3 * self.n + kind[own])
+            own = order[cuts[c] : cuts[c + 1]]
+            context = self._context(far[own], near[own])
+            out[own] = self._chosen(context, first, min(first + self.span, 3 * self.n), 2 * self.n + word[own])
+            out[own] += self._chosen(context, 3 * self.n, 3 * self.n + self.classes, 3 * self.n + kind[own])
         return out
 
 
