@@ -1,8 +1,10 @@
 """Mix sources to target weights by Pareto order sampling.
 
-Every source gets a target number of words. A document is first taken as
-many whole times as its source's target allows for all of its documents;
-the rest of the target is a sample without replacement. For that sample each
+Every source gets a target number of words, and every document an expected
+number of copies: longer texts are taken more often than short ones of their
+source, and the expected words of a source add up to its target. The whole
+copies are certain; the rest of the target is a sample without replacement,
+with the fraction that is left over as inclusion probability ``p``. Each
 document draws a random number ``u`` and is ranked by its random odds divided
 by its inclusion odds, ``(u / (1 - u)) / (p / (1 - p))``, and the lowest ranks
 are taken until the words are used up.
@@ -23,6 +25,9 @@ from eventlake.llm.common import saved, small_side, uniform, word_count
 
 SLICES = 4096
 
+#: Words at which a text is halfway between the least and the most favoured length.
+USUAL_WORDS = 300
+
 
 def source_targets(
     totals: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, max_copies: float = 2.0
@@ -53,42 +58,67 @@ def source_targets(
     )
 
 
-def _rank(part: Column) -> Column:
-    """Random odds over inclusion odds, brought into (0, 1) in the same order."""
-    odds = F.col("u") / (1 - F.col("u")) * F.try_divide(1 - part, part)
-    return odds / (1 + odds)
+def _favour() -> Column:
+    """Thousandths from 0 to 1,000 that grow with a text's length. Whole numbers add up alike in every order."""
+    return F.floor(1000 * F.col("size") / (F.col("size") + USUAL_WORDS))
+
+
+def with_odds(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """``rows`` with their source's plan, the ``whole`` copies and ``part`` of one expected of each, and its ``rank``.
+
+    The expected copies are those of the source, moved by up to ``spread`` by how the document's length compares with
+    the mean over the source's words. The rank is random odds over inclusion odds, brought into (0, 1) in the same
+    order; NULL if no part is expected.
+    """
+    expected = F.col("mean_copies") + F.col("spread") * (_favour() - F.col("mean_favour")) / 1000
+    odds = F.col("u") / (1 - F.col("u")) * F.try_divide(1 - F.col("part"), F.col("part"))
+    return (
+        _join(rows, plan, "left")
+        .withColumn("expected", expected)
+        .withColumn("whole", F.floor("expected").cast("int"))
+        .withColumn("part", F.col("expected") - F.col("whole"))
+        .withColumn("rank", odds / (1 + odds))
+    )
 
 
-def sampling_plan(rows: DataFrame, **targets) -> DataFrame:
-    """How often each source's documents are taken: ``source, source_size, target, whole, part, cut``.
+def sampling_plan(rows: DataFrame, preference: float = 0.8, max_copies: float = 2.0, **targets) -> DataFrame:
+    """What decides how often a source's documents are taken: ``source, source_size, target, ..., cut``.
 
-    ``rows`` has ``source, size, u``. Every document is taken ``whole`` times, and once more if its rank is at most
-    ``cut`` (NULL: none are).
+    ``rows`` has ``source, size, u``. ``with_odds`` gives each document its expected copies. It is taken ``whole``
+    times, and once more if its rank is at most ``cut`` (NULL: none are). ``preference``, from 0 to below 1, says how
+    much longer texts are favoured; no document is expected more than ``max_copies`` times.
     """
-    totals = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
+    if not 0 <= preference < 1:
+        raise ValueError("preference must be at least 0 and below 1")
+    totals = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.sum(F.col("size") * _favour()).alias("favoured"))
     copies = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    room = F.least(F.col("mean_copies"), max_copies - F.col("mean_copies"))
     plan = (
-        source_targets(totals, **targets)
-        .withColumn("whole", F.floor(copies).cast("int"))
-        .withColumn("part", copies - F.floor(copies))
+        _join(source_targets(totals, max_copies=max_copies, **targets), totals.select("source", "favoured"), "left")
+        .withColumn("mean_copies", copies)
+        .withColumn("spread", preference * F.greatest(room, F.lit(0.0)))
+        .withColumn("mean_favour", F.coalesce(F.try_divide("favoured", "source_size"), F.lit(0.0)))
+        .drop("favoured")
     )
     plan = small_side(plan, "mix-targets")
     ranked = (
-        _join(rows, plan.filter("part > 0"), "inner")
-        .select("source", "size", (F.col("part") * F.col("source_size")).alias("need"), _rank(F.col("part")).alias("rank"))
+        with_odds(rows, plan)
+        .filter("part > 0")
+        .select("source", "size", F.floor(F.col("part") * F.col("size") * 1000).alias("need"), "rank")
         .withColumn("slice", F.floor(F.col("rank") * SLICES).cast("int"))
     )
-    by_slice = Window.partitionBy("source").orderBy("slice")
+    of_source, by_slice = Window.partitionBy("source"), Window.partitionBy("source").orderBy("slice")
     slices = (
-        ranked.groupBy("source", "slice").agg(F.sum("size").alias("words"), F.first("need").alias("need"))
+        ranked.groupBy("source", "slice").agg(F.sum("size").alias("words"), F.sum("need").alias("need"))
+        .withColumn("need", F.sum("need").over(of_source) / 1000)
         .withColumn("before", F.sum("words").over(by_slice) - F.col("words"))
         .filter("before < need AND before + words >= need")
-        .select("source", "slice", "before")
+        .select("source", "slice", "before", "need")
     )
     last = small_side(slices, "mix-slices")
     same = ranked["source"].eqNullSafe(last["source"]) & (ranked["slice"] == last["slice"])
     by_rank = Window.partitionBy("source").orderBy("rank")
-    within = ranked.join(last, same).select(ranked["source"], "need", "rank", "size", "before")
+    within = ranked.join(last, same).select(ranked["source"], last["need"], "rank", "size", "before")
     cuts = (
         within.groupBy("source", "rank")
         .agg(F.sum("size").alias("size"), F.first("need").alias("need"), F.first("before").alias("before"))
@@ -109,8 +139,8 @@ def _join(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
 
 def with_copies(rows: DataFrame, plan: DataFrame) -> DataFrame:
     """``rows`` with their source's plan and ``copies``, the times each document is taken."""
-    extra = F.when((F.col("part") > 0) & (_rank(F.col("part")) <= F.col("cut")), 1).otherwise(0)
-    return _join(rows, plan, "left").withColumn("copies", F.col("whole") + extra)
+    extra = F.when(F.col("rank") <= F.col("cut"), 1).otherwise(0)
+    return with_odds(rows, plan).withColumn("copies", F.col("whole") + extra)
 
 
 def sampling_columns(docs: DataFrame, seed: int = 0) -> DataFrame:

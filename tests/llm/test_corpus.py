@@ -82,6 +82,25 @@ def test_mixture_meets_targets(docs):
     assert mixing.mix(docs).columns == docs.columns
 
 
+def test_longer_texts_are_taken_more_often_and_targets_hold(spark):
+    rows = [(i, "w " * (20 if i % 2 else 2000), "en", "abc"[i % 3], None, None) for i in range(6000)]
+    docs = spark.createDataFrame(rows, DOCS)
+    got = pd.DataFrame([r.asDict() for r in mixing.mix_report(docs).collect()])
+    got["source"] = ["abc"[i % 3] for i in got["doc_id"]]
+    size = got.groupby("source")["size"].sum()
+    assert (size == 2_020_000).all()
+    # by hand: weights 3, 1, 2 share 1.5 times all words; a is cut to twice its size, b and c share the rest as 1 to 2
+    want = {"a": 2 * 2_020_000, "b": 2.5 / 3 * 2_020_000, "c": 5 / 3 * 2_020_000}
+    for source, part in got.groupby("source"):
+        assert part["target"].iloc[0] == pytest.approx(want[source])
+        assert abs(part["taken"].sum() - want[source]) <= 1001
+        rate = part.groupby("size")["copies"].mean()
+        if source == "a":
+            assert set(part["copies"]) == {2}
+        else:
+            assert rate[2000] > rate[20] + 0.1 and part["copies"].max() <= 2
+
+
 def test_shards_are_even_and_gapless(spark, docs):
     rows = [(i, f"text number {i % 150} " + "x" * (i % 40), None, None, None, None) for i in range(400)]
     got = sharding.shard_report(spark.createDataFrame(rows, DOCS), 4).collect()
