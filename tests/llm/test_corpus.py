@@ -297,9 +297,35 @@ def test_licences_over_several_lines_and_several_in_one():
     (at your option) any later version."""
     both = "Released under the MIT License. Licensed under the Apache License, Version 2.0. All rights reserved."
     find = licences.Matcher(licences.TEMPLATES, 0.8).find
-    assert [f[:2] for f in find(mit)] == [(2, "MIT (terms)")]
+    assert [f[:2] for f in find(mit)] == [(2, "MIT")]
     assert [f[:2] for f in find(bsd)] == [(0, "BSD-3-Clause")]
     assert [f[:2] for f in find(gpl)] == [(1, "GPL-2.0-or-later")]
     assert [f[:2] for f in find(both)] == [(0, "MIT"), (0, "Apache-2.0"), (0, "All rights reserved")]
-    for name, text in licences.TEMPLATES.items():
-        assert [f[1] for f in find("so " + text.replace(" ", "\n") + " so")] == [name]
+    for name, wordings in licences.TEMPLATES.items():
+        for text in wordings:
+            assert re.search(licences.MENTIONS, text)
+            assert [f[1] for f in find("so " + text.replace(" ", "\n") + " so")] == [name]
+
+
+@pytest.mark.parametrize(
+    "text, names",
+    [
+        ("SPDX-License-Identifier: MIT", ["MIT"]),
+        ("# SPDX-License-Identifier: Apache-2.0 OR MIT", ["Apache-2.0", "MIT"]),
+        ("Apache License\n      Version 2.0, January 2004\n  http://www.apache.org/licenses/", ["Apache-2.0"]),
+        ("GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007", ["GPL-3.0"]),
+        ("Licensed under the BSD 3-Clause License", ["BSD-3-Clause"]),
+        ("released under the GPLv3 license", ["GPL-3.0"]),
+        ("under the GNU Lesser General Public License, version 3", ["LGPL-3.0"]),
+        ("Licensed under CC BY-SA 4.0.", ["CC-BY-SA-4.0"]),
+        ("Licensed under the Apache License, Version 1.1.", []),
+        ("The driving license of a member of the public", []),
+    ],
+)
+def test_licence_names_in_usual_spellings(text, names):
+    assert [f[1] for f in licences.Matcher(licences.TEMPLATES, 0.8).find(text)] == names
+
+
+def test_licence_rows_keep_large_ids(spark):
+    docs = spark.createDataFrame([(2**60 + 1, "MIT License"), (None, "MIT License")], "doc_id long, text string").coalesce(1)
+    assert {r.doc_id for r in licences.find_licences(docs).collect()} == {2**60 + 1, None}
