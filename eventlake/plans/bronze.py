@@ -71,11 +71,13 @@ CASE
   WHEN user_id < 0 OR product_id < 0 THEN 'negative_id'
 END"""
 
-SILVER_CLEAN_EVENTS_SQL = f"""
-SELECT event_id, user_id, product_id, category, event_time
-FROM ({bronze_view()}) b
-WHERE ({_REASON}) IS NULL
-"""
+
+def clean_events_sql(bronze: str) -> str:
+    """DuckDB query: the strict silver views among the rows of the query ``bronze``."""
+    return f"SELECT event_id, user_id, product_id, category, event_time FROM ({bronze}) b WHERE ({_REASON}) IS NULL"
+
+
+SILVER_CLEAN_EVENTS_SQL = clean_events_sql(bronze_view())
 
 
 def silver_rejects(spark: SparkSession, root: str) -> DataFrame:

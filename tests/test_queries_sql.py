@@ -52,6 +52,9 @@ CASES = {
     "viewer_sessions": (audience.viewer_sessions, audience.VIEWER_SESSIONS_SQL),
     "next_product_recommendations": (audience.next_product_recommendations, audience.NEXT_PRODUCT_RECOMMENDATIONS_SQL),
     "audience_reach": (audience.audience_reach, audience.AUDIENCE_REACH_SQL),
+    "personal_recommendations": (audience.personal_recommendations, audience.PERSONAL_RECOMMENDATIONS_SQL),
+    "trending_products": (audience.trending_products, audience.TRENDING_PRODUCTS_SQL),
+    "viewer_retention": (audience.viewer_retention, audience.VIEWER_RETENTION_SQL),
 }
 
 
