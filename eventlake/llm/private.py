@@ -1,10 +1,11 @@
 """Find personal data: strict patterns first, then identifiers that stand where such data usually stands.
 
 Strict patterns find e-mail addresses, IPv4 addresses, payment cards and international phone numbers. These are the
-seeds of a bootstrap: the word before each of them is a lexical pattern ("phone:", "call"). Patterns and the
-identifiers they stand before form a graph. In each round, a pattern's score for a kind is the share of its
-identifiers that are of that kind, and an identifier's confidence is the score of its best pattern. Patterns that score
-high with enough different identifiers then mark identifiers the strict patterns miss, such as local phone numbers.
+seeds of a bootstrap, together with long random keys in quotes, which may be secrets: the word and the two words before
+each of them are lexical patterns ("phone:", "token ="). Patterns and the identifiers they stand before form a graph. In
+each round, a pattern's score for a kind is the share of its identifiers that are of that kind, and an identifier's
+confidence is the score of its best pattern. Patterns that score high with enough different identifiers then mark
+identifiers the strict patterns miss, such as local phone numbers and passwords.
 """
 
 from __future__ import annotations
@@ -14,8 +15,12 @@ from pyspark.sql import functions as F
 
 from eventlake.llm.common import saved, small_side
 
+#: Kinds with strict patterns.
 KINDS = ("email", "ip", "card", "phone")
 
+#: Kinds that learned patterns find.
+LEARNED = (*KINDS, "secret")
+
 #: Possessive repeats and the looks behind only keep long runs of characters from being searched again and again.
 STRICT = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
@@ -28,8 +33,8 @@ BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
 #: Every match holds one of these, which is quicker to see than a match.
 SIGNS = {"email": "@", "ip": "[0-9]", "card": "[0-9]", "phone": r"\+", "mention": "[0-9@]"}
 
-#: A word without digits, and the list of identifiers after it.
-MENTION = r"(?<!\S)[^\s0-9@]++\s++[^\s0-9@]*+[0-9@]\S*+(?:\x20(?:(?:and|or|[,;/|&])\x20)?[^\s0-9@]*+[0-9@]\S*+)*+"
+#: One or two words without digits, and the list of identifiers after them.
+MENTION = r"(?<!\S)(?:[^\s0-9@]++\s++)?[^\s0-9@]++\s++[^\s0-9@]*+[0-9@]\S*+(?:\x20(?:(?:and|or|[,;/|&])\x20)?[^\s0-9@]*+[0-9@]\S*+)*+"
 
 #: One identifier of such a list, with any groups of digits that follow.
 ITEM = r"[^\s0-9@]*+[0-9@]\S*+(?:(?<![,;/|&])\x20[0-9(][0-9().-]*+)*+"
@@ -40,8 +45,12 @@ LOOSE = {
     "ip": r"(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}",
     "card": r"(?:[0-9][\x20-]?){12,18}[0-9]",
     "phone": r"[(]?[0-9](?:[\x20().-]{0,2}[0-9]){6,14}",
+    "secret": r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*[0-9])(?=[0-9_+/-]*[A-Za-z])[A-Za-z0-9_+/-]{12,}",
 }
 
+#: A key in quotes that is too long and mixed to be a word or a number.
+KEY = r"""^["'](?=[A-Za-z_+/-]*[0-9])(?=[0-9_+/-]*[A-Za-z])[A-Za-z0-9_+/-]{32,}=*["']"""
+
 
 def _valid(kind: str, value: Column) -> Column:
     digits = F.regexp_replace(value, "[^0-9]", "")
@@ -84,7 +93,7 @@ def _count(number: int) -> Column:
 
 
 def _search(docs: DataFrame) -> DataFrame:
-    """``doc_id, text_hash``, strict spans ``base`` and the ``mentions`` of identifiers with the word before them."""
+    """``doc_id, text_hash``, strict spans ``base`` and the ``mentions`` of identifiers with the words before them."""
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.coalesce("text", F.lit("")).alias("text"))
     patterns = STRICT | {"mention": MENTION}
     found = {k: F.when(F.col("text").rlike(SIGNS[k]), F.regexp_extract_all("text", F.lit(p), 0)) for k, p in patterns.items()}
@@ -95,26 +104,29 @@ def _search(docs: DataFrame) -> DataFrame:
 
 
 def _edges(rows: DataFrame) -> DataFrame:
-    """A row per identifier of each mention: the word before the list (``pattern``), the ``identifier``, where it starts,
-    the strict spans in it (``seeds``), and the ``kind`` of the first of them."""
+    """A row per identifier of each mention: the last word and the last two before the list (``patterns``), the
+    ``identifier``, where it starts, the strict spans in it (``seeds``), and the ``kind`` of seed that it is, if any."""
     one = rows.select("doc_id", "text_hash", "base", F.explode("mentions").alias("m"))
-    word = F.regexp_extract("m.value", r"^(\S+)", 1)
-    gap = F.length(F.regexp_extract("m.value", r"^(\S+\s+)", 1))
-    one = one.select("doc_id", "text_hash", "base", F.lower(word).alias("pattern"), (F.col("m.start") + gap).alias("at"), F.substring("m.value", gap + 1, F.length("m.value")).alias("list"))
+    before = F.regexp_extract("m.value", r"^(?:[^\s0-9@]+\s+){1,2}", 0)
+    words, gap = F.split(F.trim(F.regexp_replace(F.lower(before), r"\s+", " ")), " "), F.length(before)
+    patterns = F.array_distinct(F.array(F.element_at(words, -1), F.array_join(words, " ")))
+    one = one.select("doc_id", "text_hash", "base", patterns.alias("patterns"), (F.col("m.start") + gap).alias("at"), F.substring("m.value", gap + 1, F.length("m.value")).alias("list"))
     one = one.withColumn("found", F.regexp_extract_all("list", F.lit(ITEM), F.lit(0)))
     one = one.withColumn("item", F.explode(_places(F.col("list"), F.col("found"), ITEM)))
-    one = one.select("doc_id", "text_hash", "base", "pattern", (F.col("at") + F.col("item.start")).alias("start"), (F.col("at") + F.col("item.end")).alias("end"), F.col("item.value").alias("identifier"))
+    one = one.select("doc_id", "text_hash", "base", "patterns", (F.col("at") + F.col("item.start")).alias("start"), (F.col("at") + F.col("item.end")).alias("end"), F.col("item.value").alias("identifier"))
     seeds = F.filter("base", lambda s: (s["start"] < F.col("end")) & (s["end"] > F.col("start")))
-    return one.withColumn("seeds", seeds).withColumn("kind", F.try_element_at("seeds", F.lit(1))["kind"]).drop("base")
+    key = F.when(F.col("identifier").rlike(KEY), LEARNED.index("secret"))
+    return one.withColumn("seeds", seeds).withColumn("kind", F.coalesce(F.try_element_at("seeds", F.lit(1))["kind"], key)).drop("base")
 
 
 def learn_patterns(mentions: DataFrame, rounds: int = 3, score: float = 0.7, support: int = 5) -> DataFrame:
-    """Words that announce personal data: ``pattern, kind, score``.
+    """Words, one or two, that announce personal data: ``pattern, kind, score``.
 
     Each needs ``support`` different identifiers of its kind, and a share of at least ``score`` among all different
     identifiers after it.
     """
-    graph = saved(mentions.groupBy("pattern", "identifier").agg(F.max("kind").alias("kind")), "private-graph")
+    announced = mentions.select(F.explode("patterns").alias("pattern"), "identifier", "kind")
+    graph = saved(announced.groupBy("pattern", "identifier").agg(F.max("kind").alias("kind")), "private-graph")
     seeds = graph.filter("kind IS NOT NULL").groupBy("identifier", "kind").agg(F.lit(1.0).alias("confidence"))
     totals = graph.groupBy("pattern").agg(F.count("*").alias("total")).filter(F.col("total") >= support)
     known = seeds
@@ -131,8 +143,8 @@ def learn_patterns(mentions: DataFrame, rounds: int = 3, score: float = 0.7, sup
 
 def _added(mentions: DataFrame, patterns: DataFrame) -> DataFrame:
     """``doc_id, text_hash, added``: all that learned patterns announce, looks like their kind and is in no strict span."""
-    told = mentions.drop("kind").join(patterns, "pattern")
-    loose = [(F.col("kind") == i, LOOSE[k]) for i, k in enumerate(KINDS)]
+    told = mentions.drop("kind").withColumn("pattern", F.explode("patterns")).join(patterns, "pattern")
+    loose = [(F.col("kind") == i, LOOSE[k]) for i, k in enumerate(LEARNED)]
     told = told.withColumn("found", F.coalesce(*[F.when(same, F.regexp_extract_all("identifier", F.lit(p), F.lit(0))) for same, p in loose]))
     told = told.filter(F.size("found") > 0).withColumn("place", F.explode(F.coalesce(*[F.when(same, _places(F.col("identifier"), F.col("found"), p)) for same, p in loose])))
     told = told.select("doc_id", "text_hash", "seeds", "kind", (F.col("start") + F.col("place.start")).alias("from"), (F.col("start") + F.col("place.end")).alias("to"))
@@ -141,12 +153,12 @@ def _added(mentions: DataFrame, patterns: DataFrame) -> DataFrame:
 
 
 def _listed(spans: Column) -> Column:
-    names = F.array(*[F.lit(k) for k in KINDS])
+    names = F.array(*[F.lit(k) for k in LEARNED])
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.element_at(names, s["kind"] + 1), s["start"], s["end"])), ",")
 
 
 def find_private(docs: DataFrame, **options) -> DataFrame:
-    """Personal data per document: ``doc_id, base, spans``, arrays of ``start, kind, end`` (``kind`` counts in ``KINDS``).
+    """Personal data per document: ``doc_id, base, spans``, arrays of ``start, kind, end`` (``kind`` counts in ``LEARNED``).
 
     ``base`` holds the strict matches, ``spans`` also those that learned patterns add. A NULL or empty text has none.
     Repeated rows each keep their row; an empty table gives no rows. Other columns are ignored.
@@ -163,6 +175,6 @@ def find_private(docs: DataFrame, **options) -> DataFrame:
 
 
 def private_report(docs: DataFrame, **options) -> DataFrame:
-    """``doc_id``, the number of strict matches of each kind, their digest, and all spans as ``kind:start:end``."""
+    """``doc_id``, the number of strict matches of each kind, their digest, all spans as ``kind:start:end``, and their number."""
     counts = [_count(i).alias(f"n_{k}") for i, k in enumerate(KINDS)]
-    return find_private(docs, **options).select("doc_id", *counts, F.sha2(_listed(F.col("base")), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
+    return find_private(docs, **options).select("doc_id", *counts, F.sha2(_listed(F.col("base")), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"), F.size("spans").cast("long").alias("n_spans"))
