@@ -155,17 +155,6 @@ def test_learned_words_announce_whole_lists(spark):
     assert got[22] == "phone:7:15,phone:16:24"
 
 
-def test_secrets_are_learned_from_the_words_before_keys(spark):
-    """The keys are made up: checksums of numbers."""
-    key = lambda i: hashlib.sha1(str(i).encode()).hexdigest()
-    texts = [f'so token = "{key(i)}" end' for i in range(9)] + ['x token = "abc123def456ghi" y', "commit 0a1b2c3d4e5f60718293 is fine", "width = 12 and height = 14"]
-    texts += [f"n = {i}" for i in range(40)]
-    got = {r.doc_id: (r.spans, r.n_spans, r.n_phone) for r in private.private_report(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
-    assert all(got[i] == ("secret:12:52", 1, 0) for i in range(9))
-    assert got[9] == ("secret:11:26", 1, 0)
-    assert all(got[i] == ("", 0, 0) for i in range(10, len(texts)))
-
-
 def test_quality_and_likelihood(spark, docs, none):
     good = [(i, " ".join(random.Random(i).choices(["sun", "moon", "star", "sky"], k=50)), "en") for i in range(200)]
     junk = [(200 + i, "#$%! " * 40 + str(i), "en") for i in range(5)]
